@@ -66,7 +66,7 @@ def _needed_leads(names: set[str]) -> list[int]:
     return sorted(leads)
 
 
-def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -> DataFrame:
+def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature], with_target: bool = False) -> DataFrame:
     names = {f.name for f in feats}
     w = Window.partitionBy(*keys).orderBy("i")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -75,17 +75,20 @@ def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -
     mu = F.col("_mu")
 
     cols = [*keys, "i", "x", F.count(F.lit(1)).over(whole).alias("_n"), F.avg(x).over(whole).alias("_mu")]
+    if with_target:
+        cols.append("_label")
     cols += [F.min(x).over(whole).alias("_lo"), F.max(x).over(whole).alias("_hi")]
     cols += [F.lead(x, lag).over(w).alias(_lead_name(lag)) for lag in _needed_leads(names)]
+    windowed = long_df.select(*cols)
+    # The running break index compares with the mean, itself a window value, so it is a second
+    # window pass over the same partitioning and order: no new exchange or sort is planned.
+    breaks = []
     if "long_strk_above_mean" in names:
-        cols.append(F.max(F.when(x <= F.avg(x).over(whole), F.col("i"))).over(running).alias("_brk_up"))
+        breaks.append(F.max(F.when(x <= mu, F.col("i"))).over(running).alias("_brk_up"))
     if "long_strk_below_mean" in names:
-        cols.append(F.max(F.when(x >= F.avg(x).over(whole), F.col("i"))).over(running).alias("_brk_dn"))
-    windowed = long_df.select(*cols)
-    # The running break index refers to the mean, itself a window value: compute it on a second,
-    # identically specified window pass (no new sort or exchange) when strikes are requested.
-    if "long_strk_above_mean" in names or "long_strk_below_mean" in names:
-        windowed = _strike_breaks(long_df, keys, names)
+        breaks.append(F.max(F.when(x >= mu, F.col("i"))).over(running).alias("_brk_dn"))
+    if breaks:
+        windowed = windowed.select("*", *breaks)
 
     d = F.col("x") - mu
     nd = F.col("_n").cast("double")
@@ -140,32 +143,11 @@ def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -
     if "long_strk_below_mean" in names:
         aggs["long_strk_below_mean"] = F.max(F.when(x < mu, F.col("i") - F.coalesce(F.col("_brk_dn"), F.lit(-1))))
 
+    if with_target:
+        aggs["target"] = F.max_by(F.col("_label"), F.col("i"))
     agg = windowed.groupBy(*keys).agg(*[c.alias(k) for k, c in aggs.items()])
-    return agg.select(*keys, F.col("_n").cast("bigint").alias("n"), *_finish_ordered(names))
-
-
-def _strike_breaks(long_df: DataFrame, keys: list[str], names: set[str]) -> DataFrame:
-    """The ordered window pass, with the last index at or beyond the mean before each sample."""
-    w = Window.partitionBy(*keys).orderBy("i")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = F.col("x")
-    first = long_df.select(
-        *keys,
-        "i",
-        "x",
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.avg(x).over(whole).alias("_mu"),
-        F.min(x).over(whole).alias("_lo"),
-        F.max(x).over(whole).alias("_hi"),
-        *[F.lead(x, lag).over(w).alias(_lead_name(lag)) for lag in _needed_leads(names)],
-    )
-    extra = []
-    if "long_strk_above_mean" in names:
-        extra.append(F.max(F.when(x <= F.col("_mu"), F.col("i"))).over(running).alias("_brk_up"))
-    if "long_strk_below_mean" in names:
-        extra.append(F.max(F.when(x >= F.col("_mu"), F.col("i"))).over(running).alias("_brk_dn"))
-    return first.select("*", *extra)
+    target = ["target"] if with_target else []
+    return agg.select(*keys, F.col("_n").cast("bigint").alias("n"), *target, *_finish_ordered(names))
 
 
 def _finish_ordered(names: set[str]) -> list[Column]:
@@ -377,12 +359,11 @@ def _peaks_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) ->
     for s in supports:
         blk = f"_blk{s}"
         cur = cur.withColumn(blk, F.floor(F.col("i") / s))
-        wb = Window.partitionBy(*keys, blk).orderBy("i")
-        cur = cur.select(
-            "*",
-            F.max("x").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_p{s}"),
-            F.max("x").over(wb.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias(f"_q{s}"),
-        ).drop(blk)
+        # Both running maxima are prefix frames (forward and reversed order), which Spark extends
+        # row by row; a frame ending at the block's last row would be recomputed for every row.
+        fwd = Window.partitionBy(*keys, blk).orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        bwd = Window.partitionBy(*keys, blk).orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cur = cur.select("*", F.max("x").over(fwd).alias(f"_p{s}"), F.max("x").over(bwd).alias(f"_q{s}")).drop(blk)
     cols = [*keys, "i", "x", "_n"]
     for s in supports:
         p, q = F.col(f"_p{s}"), F.col(f"_q{s}")
@@ -409,21 +390,33 @@ def _family_branch(family: str) -> str:
     return "ordered" if family in ("moments", "sequence") else family
 
 
-def extract_features(long_df: DataFrame, keys: list[str], names: list[str] | None = None) -> DataFrame:
-    """One row per segment: keys, n, then the requested features (all 87 by default) in order.
+def extract_features(
+    long_df: DataFrame, keys: list[str], names: list[str] | None = None, label: str | None = None
+) -> DataFrame:
+    """One row per segment: keys, n, [target,] then the requested features (all 87 by default).
 
     ``long_df`` needs the key columns, ``i`` (0..n-1 within each segment) and ``x`` (finite doubles).
-    Only the branches that the requested features need are planned.
+    With ``label`` set, ``target`` is that column's value at the segment's last sample (NULL kept),
+    computed in the same aggregate as the ordered features. Only the branches that the requested
+    features need are planned.
     """
     feats = resolve(names)
     by_branch: dict[str, list[Feature]] = {}
+    if label is not None:
+        by_branch["ordered"] = []
     for f in feats:
         by_branch.setdefault(_family_branch(f.family), []).append(f)
     if not by_branch:
         by_branch["ordered"] = []
-    src = long_df.select(*keys, "i", "x")
-    parts = [_BRANCHES[b](src, keys, fs) for b, fs in by_branch.items()]
+    src = long_df.select(*keys, "i", "x", *([F.col(label).alias("_label")] if label is not None else []))
+    parts = []
+    for b, fs in by_branch.items():
+        if b == "ordered":
+            parts.append(_ordered_branch(src, keys, fs, with_target=label is not None))
+        else:
+            parts.append(_BRANCHES[b](src.select(*keys, "i", "x"), keys, fs))
     first = parts[0]
     for other in parts[1:]:
         first = first.join(other.drop("n"), keys, "inner")
-    return first.select(*keys, "n", *[F.col(f.name).cast(f.dtype).alias(f.name) for f in feats])
+    target = [F.col("target").cast("double")] if label is not None else []
+    return first.select(*keys, "n", *target, *[F.col(f.name).cast(f.dtype).alias(f.name) for f in feats])

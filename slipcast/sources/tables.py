@@ -1,8 +1,14 @@
-"""Readers for a folder of Parquet tables, one ``<name>.parquet`` per table."""
+"""Readers for a folder of Parquet tables, one ``<name>.parquet`` per table, and file-order positions.
+
+Some tables carry their time axis only as row order in the file (probe samples, the manifest).
+``with_file_order`` attaches that order without sorting: Parquet gives every row its index in
+its file (``_metadata.row_index``), files are ordered by path, and per-file row counts (a table
+with one row per file) turn the pair into one dense position by a prefix sum.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TABLES = ("runs", "acoustic_samples", "probe_samples", "manifest")
@@ -29,3 +35,15 @@ def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+
+
+def with_file_order(df: DataFrame, name: str = "_pos") -> DataFrame:
+    """Adds a dense 0-based position in file order to a frame from ``read_in_file_order``.
+
+    The per-file counts are one row per file, so the prefix sum over them is tiny; the join back
+    is on the file path and never moves the rows into file order physically.
+    """
+    files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    return df.join(F.broadcast(offsets), "_file", "inner").withColumn(name, F.col("_off") + F.col("_row")).drop("_off")
