@@ -192,3 +192,26 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(
         *KEYS, F.col("target").alias("label"), F.array(*[F.col(n).cast("double") for n in FEATURE_NAMES]).alias("features")
     )
+
+
+def _amplitude_profile(x):
+    """Example user calculators: root mean square, peak magnitude, and the share of samples
+    whose magnitude exceeds three times the root mean square (burst share)."""
+    import numpy as np
+
+    rms = float(np.sqrt(np.mean(x * x)))
+    peak = float(np.max(np.abs(x)))
+    bursts = float(np.mean(np.abs(x) > 3.0 * rms)) if rms > 0 else 0.0
+    return {"rms": rms, "peak_magnitude": peak, "burst_share": bursts}
+
+
+def custom_feature_function(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with a user's own per-segment calculators appended (here an amplitude profile)."""
+    from pyspark.sql.types import DoubleType, StructField
+
+    from slipcast.operators.custom import with_custom_features
+
+    lf = long_form(spark, folder)
+    outputs = [StructField("rms", DoubleType()), StructField("peak_magnitude", DoubleType()), StructField("burst_share", DoubleType())]
+    table = extract_features(lf, KEYS, None, label="label")
+    return with_custom_features(table, lf, KEYS, _amplitude_profile, outputs)
