@@ -146,3 +146,8 @@ def run_segment_inventory(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataF
         F.coalesce(F.col("last_segment_n"), F.lit(0)).cast("bigint").alias("last_segment_n"),
         "unlabelled",
     )
+
+
+def segment_names(df: DataFrame, prefix: str = "train_", seg_col: str = "seg", name: str = "seg_id") -> DataFrame:
+    """Adds a readable segment name, ``<prefix><seg>``, for delivered tables keyed by name."""
+    return df.withColumn(name, F.concat(F.lit(prefix), F.col(seg_col).cast("string")))

@@ -104,3 +104,15 @@ def test_target_is_label_of_last_sample(spark):
     df = spark.createDataFrame(rows, "seg bigint, i bigint, x double, label double")
     got = {r["seg"]: r["target"] for r in extract_features(df, ["seg"], ["mean"], label="label").collect()}
     assert got == {0: 8.9, 1: None}
+
+
+def test_array_form_and_transformer_match_long_form(spark):
+    from slipcast.operators.transformer import SegmentFeatures
+
+    segs = {k: v for k, v in _segments().items() if k in (0, 4, 6)}
+    arrays = spark.createDataFrame([(k, [float(v) for v in xs]) for k, xs in segs.items()], "seg bigint, samples array<double>")
+    a = {r["seg"]: r.asDict() for r in SegmentFeatures(keyCols=["seg"], samplesCol="samples").transform(arrays).collect()}
+    b = {r["seg"]: r.asDict() for r in SegmentFeatures(keyCols=["seg"]).transform(_long(spark, segs)).collect()}
+    for seg in segs:
+        for name in FEATURE_NAMES:
+            assert _close(a[seg][name], b[seg][name]), (seg, name)
