@@ -23,7 +23,6 @@ the input's partitioning, so the joins move feature rows, never samples.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,8 +217,18 @@ def _finish_ordered(names: set[str]) -> list[Column]:
 
 
 def _histogram_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -> DataFrame:
-    """Exact percentiles, distinct ratio and binned entropy from per-segment value counts."""
+    """Exact percentiles, distinct ratio and binned entropy from per-segment value counts.
+
+    One chain, no join: the (segment, value) counts get their cumulative rank with one window;
+    every count row is then tagged once for the order statistics (``b = 0``) and once per
+    requested bin count with its bin index; an aggregate at (segment, b, bin) level sums the bin
+    counts and picks the values at the percentile ranks; a last aggregate per segment finishes
+    percentiles, distinct ratio and entropies. The count table has one row per distinct value,
+    a few thousand per segment, so the tagged rows stay small.
+    """
     names = {f.name for f in feats}
+    want_q = [q for q in PERCENTILES if f"percentile_{q}" in names]
+    want_bins = [b for b in ENTROPY_BINS if f"binned_entropy_{b}" in names]
     hist = long_df.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c"))
     wk = Window.partitionBy(*keys)
     wx = wk.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -232,33 +241,41 @@ def _histogram_branch(long_df: DataFrame, keys: list[str], feats: list[Feature])
         F.min("x").over(wk).alias("_lo"),
         F.max("x").over(wk).alias("_hi"),
     )
-    parts: list[DataFrame] = []
-    aggs: list[Column] = [F.first("_n").alias("_n")]
+    x, lo, hi = F.col("x"), F.col("_lo"), F.col("_hi")
+    tags = [F.struct(F.lit(0).alias("b"), F.lit(0).alias("j"))]
+    tags += [F.struct(F.lit(b).alias("b"), F.when(hi > lo, numpy_bin(x, lo, hi, b)).otherwise(F.lit(0)).alias("j")) for b in want_bins]
+    tagged = hist.select(*keys, "x", "c", "_cum", "_n", F.explode(F.array(*tags)).alias("_t")).select(
+        *keys, "x", "c", "_cum", "_n", F.col("_t.b").alias("b"), F.col("_t.j").alias("j")
+    )
+
     n = F.col("_n").cast("double")
+    order_row = F.col("b") == 0
     hi_rank, lo_rank = F.col("_cum"), F.col("_cum") - F.col("c")
-    want_q = [q for q in PERCENTILES if f"percentile_{q}" in names]
+    level1 = [F.sum("c").alias("cnt"), F.first("_n").alias("_n"), F.count_if(order_row).alias("_distinct")]
     for q in want_q:
         r = (n - 1) * q / 100.0
         k0 = F.floor(r)
         k1 = F.least(k0 + 1, n - 1)
-        aggs.append(F.max(F.when((lo_rank <= k0) & (k0 < hi_rank), F.col("x"))).alias(f"_a{q}"))
-        aggs.append(F.max(F.when((lo_rank <= k1) & (k1 < hi_rank), F.col("x"))).alias(f"_b{q}"))
-        aggs.append(F.first(r - k0).alias(f"_f{q}"))
-    if "ratio_unique_values" in names:
-        aggs.append(F.count(F.lit(1)).alias("_distinct"))
-    base = hist.groupBy(*keys).agg(*aggs)
+        level1.append(F.max(F.when(order_row & (lo_rank <= k0) & (k0 < hi_rank), x)).alias(f"_a{q}"))
+        level1.append(F.max(F.when(order_row & (lo_rank <= k1) & (k1 < hi_rank), x)).alias(f"_b{q}"))
+    bins = tagged.groupBy(*keys, "b", "j").agg(*level1)
+
+    p = F.col("cnt") / n
+    level2 = [F.first("_n").alias("_n"), F.sum("_distinct").alias("_distinct")]
+    level2 += [F.max(f"_a{q}").alias(f"_a{q}") for q in want_q] + [F.max(f"_b{q}").alias(f"_b{q}") for q in want_q]
+    level2 += [F.sum(F.when(F.col("b") == b, -p * F.log(p))).alias(f"_h{b}") for b in want_bins]
+    seg = bins.groupBy(*keys).agg(*level2)
+
+    n = F.col("_n").cast("double")
     finals = [*keys, F.col("_n").cast("bigint").alias("n")]
     for q in want_q:
-        a, b, f = F.col(f"_a{q}"), F.col(f"_b{q}"), F.col(f"_f{q}")
-        finals.append((a + (b - a) * f).alias(f"percentile_{q}"))
+        r = (n - 1) * q / 100.0
+        a, b = F.col(f"_a{q}"), F.col(f"_b{q}")
+        finals.append((a + (b - a) * (r - F.floor(r))).alias(f"percentile_{q}"))
     if "ratio_unique_values" in names:
         finals.append((F.col("_distinct") / n).alias("ratio_unique_values"))
-    parts.append(base.select(*finals))
-
-    want_bins = [b for b in ENTROPY_BINS if f"binned_entropy_{b}" in names]
-    if want_bins:
-        parts.append(_entropy(hist, keys, want_bins))
-    return reduce(lambda a, b: a.join(b, keys, "inner"), parts)
+    finals += [plain_zero(F.col(f"_h{b}")).alias(f"binned_entropy_{b}") for b in want_bins]
+    return seg.select(*finals)
 
 
 def numpy_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -278,32 +295,6 @@ def numpy_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return j
 
 
-def _entropy(hist: DataFrame, keys: list[str], bins_list: list[int]) -> DataFrame:
-    x, lo, hi = F.col("x"), F.col("_lo"), F.col("_hi")
-    binned = hist.select(
-        *keys,
-        "c",
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(b).alias("b"),
-                        F.when(hi > lo, numpy_bin(x, lo, hi, b)).otherwise(F.lit(0)).alias("j"),
-                    )
-                    for b in bins_list
-                ]
-            )
-        ).alias("_bin"),
-    ).select(*keys, "c", "_n", F.col("_bin.b").alias("b"), F.col("_bin.j").alias("j"))
-    counts = binned.groupBy(*keys, "b", "j").agg(F.sum("c").alias("cnt"), F.first("_n").alias("_n"))
-    p = F.col("cnt") / F.col("_n").cast("double")
-    ent = counts.groupBy(*keys, "b").agg(F.sum(-p * F.log(p)).alias("h"))
-    return ent.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("b") == b, plain_zero(F.col("h")))).alias(f"binned_entropy_{b}") for b in bins_list]
-    )
-
-
 def _welch_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -> DataFrame:
     """Welch density with frames of ``L = min(n, 256)``, hop ``L - L div 2``, Hann window, frame mean removed."""
     bins = [k for k in WELCH_BINS if f"spkt_welch_density_{k}" in {f.name for f in feats}]
