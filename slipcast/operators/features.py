@@ -241,9 +241,10 @@ def _histogram_branch(long_df: DataFrame, keys: list[str], feats: list[Feature])
         F.min("x").over(wk).alias("_lo"),
         F.max("x").over(wk).alias("_hi"),
     )
-    x, lo, hi = F.col("x"), F.col("_lo"), F.col("_hi")
+    x = F.col("x")
+    hist = with_bin_index(hist, "x", "_lo", "_hi", want_bins)
     tags = [F.struct(F.lit(0).alias("b"), F.lit(0).alias("j"))]
-    tags += [F.struct(F.lit(b).alias("b"), F.when(hi > lo, numpy_bin(x, lo, hi, b)).otherwise(F.lit(0)).alias("j")) for b in want_bins]
+    tags += [F.struct(F.lit(b).alias("b"), F.col(f"_bin{b}").alias("j")) for b in want_bins]
     tagged = hist.select(*keys, "x", "c", "_cum", "_n", F.explode(F.array(*tags)).alias("_t")).select(
         *keys, "x", "c", "_cum", "_n", F.col("_t.b").alias("b"), F.col("_t.j").alias("j")
     )
@@ -278,21 +279,33 @@ def _histogram_branch(long_df: DataFrame, keys: list[str], feats: list[Feature])
     return seg.select(*finals)
 
 
-def numpy_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Equal-width bin index of ``x`` on ``[lo, hi]``, as ``numpy.histogram`` assigns it.
+def with_bin_index(df: DataFrame, x: str, lo: str, hi: str, bins_list: list[int]) -> DataFrame:
+    """Adds ``_bin<b>``: the equal-width bin of ``x`` on ``[lo, hi]`` for each b, as ``numpy.histogram`` assigns it.
 
-    Edges are ``lo + j * (hi - lo) / bins`` with the last edge exactly ``hi``; a value on an
-    inner edge goes to the upper bin and ``hi`` to the last bin. The float index is corrected
-    against the edges so that rounding never moves a value across one.
+    Edges are ``lo + j * (hi - lo) / b`` with the last edge exactly ``hi``; a value on an inner
+    edge goes to the upper bin and ``hi`` to the last bin; a constant segment (``lo = hi``) has
+    one bin. The float index is corrected against the edges so that rounding never moves a value
+    across one. Each correction step is its own column, which keeps the expressions flat.
     """
-    width = hi - lo
-    step = width / F.lit(float(bins))
-    raw = F.floor(safe_div((x - lo) * F.lit(float(bins)), width)).cast("int")
-    j = F.when(raw >= bins, F.lit(bins - 1)).otherwise(raw)
-    j = F.when(x < lo + j.cast("double") * step, j - 1).otherwise(j)
-    upper = F.when(j + 1 >= bins, hi).otherwise(lo + (j + 1).cast("double") * step)
-    j = F.when((x >= upper) & (j != bins - 1), j + 1).otherwise(j)
-    return j
+    X, LO, HI = F.col(x), F.col(lo), F.col(hi)
+    width = HI - LO
+    out = df.select("*", *[
+        F.least(F.floor(safe_div((X - LO) * F.lit(float(b)), width)).cast("int"), F.lit(b - 1)).alias(f"_bin{b}") for b in bins_list
+    ])
+
+    def edge(j: Column, b: int) -> Column:
+        return LO + j.cast("double") * (width / F.lit(float(b)))
+
+    out = out.select(*[c for c in out.columns if not c.startswith("_bin")], *[
+        F.when(X < edge(F.col(f"_bin{b}"), b), F.col(f"_bin{b}") - 1).otherwise(F.col(f"_bin{b}")).alias(f"_bin{b}") for b in bins_list
+    ])
+    out = out.select(*[c for c in out.columns if not c.startswith("_bin")], *[
+        F.when((F.col(f"_bin{b}") < b - 1) & (X >= edge(F.col(f"_bin{b}") + 1, b)), F.col(f"_bin{b}") + 1).otherwise(F.col(f"_bin{b}")).alias(f"_bin{b}")
+        for b in bins_list
+    ])
+    return out.select(*[c for c in out.columns if not c.startswith("_bin")], *[
+        F.when(HI > LO, F.col(f"_bin{b}")).otherwise(F.lit(0)).alias(f"_bin{b}") for b in bins_list
+    ])
 
 
 def _welch_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -> DataFrame:
