@@ -313,6 +313,39 @@ UNION ALL
 SELECT DISTINCT seg_name, 'unlisted' AS status FROM probe_samples WHERE seg_name NOT IN (SELECT seg_name FROM manifest)
 """
 
+SEGMENT_SAMPLE_ARRAYS_SQL = _LONG_FORM + """
+SELECT run_id, seg, CAST(COUNT(*) AS BIGINT) AS n, list(x ORDER BY i) AS samples, arg_max_null(label, i) AS target
+FROM lf GROUP BY run_id, seg
+"""
+
+# Equal-width bins on [min, max]: the float index, clipped to the last bin, then moved down when the
+# value lies below its bin's lower edge and up when it reaches the next inner edge.
+_ENTROPY_BINS = (5, 10, 20, 50, 80, 100)
+_BIN_ROWS = "\nUNION ALL\n".join(
+    f"""  SELECT run_id, seg, n, {b} AS b, x,
+         LEAST(CAST(floor((x - lo) * {b} / (hi - lo)) AS BIGINT), {b - 1}) AS j0, lo, hi FROM vals WHERE hi > lo"""
+    for b in _ENTROPY_BINS
+)
+BINNED_ENTROPY_FEATURES_SQL = _LONG_FORM + f"""
+, vals AS (
+  SELECT lf.run_id, lf.seg, st.n, lf.x, st.lo, st.hi FROM lf JOIN st USING (run_id, seg)
+), raw_bins AS (
+{_BIN_ROWS}
+), down AS (
+  SELECT *, CASE WHEN x < lo + j0 * ((hi - lo) / b) THEN j0 - 1 ELSE j0 END AS j1 FROM raw_bins
+), up AS (
+  SELECT *, CASE WHEN j1 < b - 1 AND x >= lo + (j1 + 1) * ((hi - lo) / b) THEN j1 + 1 ELSE j1 END AS j FROM down
+), counts AS (
+  SELECT run_id, seg, b, j, COUNT(*) / ANY_VALUE(n) AS p FROM up GROUP BY run_id, seg, b, j
+), ent AS (
+  SELECT run_id, seg, b, -SUM(p * ln(p)) AS h FROM counts GROUP BY run_id, seg, b
+)
+SELECT st.run_id, st.seg, CAST(st.n AS BIGINT) AS n,
+""" + ",\n".join(
+    f"       COALESCE((SELECT h + 0.0 FROM ent WHERE ent.run_id = st.run_id AND ent.seg = st.seg AND ent.b = {b}), 0.0) AS binned_entropy_{b}"
+    for b in _ENTROPY_BINS
+) + "\nFROM st\n"
+
 STATEMENTS: dict[str, str] = {
     "segment_long_form": SEGMENT_LONG_FORM_SQL,
     "basic_segment_stats": BASIC_SEGMENT_STATS_SQL,
@@ -334,6 +367,8 @@ STATEMENTS: dict[str, str] = {
     "fourier_coefficients": FOURIER_COEFFICIENTS_SQL,
     "peak_counts": PEAK_COUNTS_SQL,
     "segment_targets": SEGMENT_TARGETS_SQL,
+    "segment_sample_arrays": SEGMENT_SAMPLE_ARRAYS_SQL,
+    "binned_entropy_features": BINNED_ENTROPY_FEATURES_SQL,
     "raw_sample_validation": RAW_SAMPLE_VALIDATION_SQL,
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,

@@ -21,6 +21,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _close(a, b, rel: float, abs_tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, list) or isinstance(b, list):
+        return len(a) == len(b) and all(_close(p, q, rel, abs_tol) for p, q in zip(a, b))
     if hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
         return a.replace(tzinfo=None) == b.replace(tzinfo=None)
     if isinstance(a, float) or isinstance(b, float):
