@@ -43,6 +43,8 @@ from slipcast.functions.registry import (
 )
 
 AUTOCORRELATION_MIN_VARIANCE = 1e-8
+# Peak supports up to this length take the backward block maximum without a second sort.
+SHORT_BLOCK = 64
 
 
 def _lead_name(lag: int) -> str:
@@ -322,16 +324,19 @@ def _welch_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) ->
     framed = framed.where((F.col("f") >= 0) & (F.col("f") < F.col("_F")) & (F.col("i") >= start) & (F.col("i") < start + F.col("_L")))
     j = (F.col("i") - start).cast("double")
     Ld = F.col("_L").cast("double")
+    # The window and the per-bin weights depend on the position in the frame only; they are
+    # computed once per row as columns, so each aggregate below only multiplies and adds.
     h = F.lit(0.5) - F.lit(0.5) * F.cos(F.lit(2 * math.pi) * j / Ld)
-    aggs = [F.sum("x").alias("_sx"), F.sum(h * h).alias("_hh")]
+    weights = [h.alias("_h")]
     for k in bins:
         t = F.lit(2 * math.pi * k) * j / Ld
-        aggs += [
-            F.sum(F.col("x") * h * F.cos(t)).alias(f"_xc{k}"),
-            F.sum(F.col("x") * h * F.sin(t)).alias(f"_xs{k}"),
-            F.sum(h * F.cos(t)).alias(f"_hc{k}"),
-            F.sum(h * F.sin(t)).alias(f"_hs{k}"),
-        ]
+        weights += [(h * F.cos(t)).alias(f"_wc{k}"), (h * F.sin(t)).alias(f"_ws{k}")]
+    framed = framed.select(*keys, "f", "_n", "_L", "x", *weights)
+    x = F.col("x")
+    aggs = [F.sum("x").alias("_sx"), F.sum(F.col("_h") * F.col("_h")).alias("_hh")]
+    for k in bins:
+        wc, ws = F.col(f"_wc{k}"), F.col(f"_ws{k}")
+        aggs += [F.sum(x * wc).alias(f"_xc{k}"), F.sum(x * ws).alias(f"_xs{k}"), F.sum(wc).alias(f"_hc{k}"), F.sum(ws).alias(f"_hs{k}")]
     per_frame = framed.groupBy(*keys, "f", "_n", "_L").agg(*aggs)
     mean_f = F.col("_sx") / F.col("_L").cast("double")
     powers = []
@@ -363,10 +368,16 @@ def _peaks_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) ->
     for s in supports:
         blk = f"_blk{s}"
         cur = cur.withColumn(blk, F.floor(F.col("i") / s))
-        # Both running maxima are prefix frames (forward and reversed order), which Spark extends
-        # row by row; a frame ending at the block's last row would be recomputed for every row.
-        fwd = Window.partitionBy(*keys, blk).orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bwd = Window.partitionBy(*keys, blk).orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # The forward maximum is a prefix frame, which Spark extends row by row. Spark recomputes
+        # a frame that ends at the block's last row for every row, so the backward maximum costs
+        # about s/2 steps per row that way: cheaper than a second sort for short blocks, dearer
+        # for long ones, which get the reversed order instead.
+        ordered = Window.partitionBy(*keys, blk).orderBy("i")
+        fwd = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if s <= SHORT_BLOCK:
+            bwd = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        else:
+            bwd = Window.partitionBy(*keys, blk).orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cur = cur.select("*", F.max("x").over(fwd).alias(f"_p{s}"), F.max("x").over(bwd).alias(f"_q{s}")).drop(blk)
     cols = [*keys, "i", "x", "_n"]
     for s in supports:
