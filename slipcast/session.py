@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "slipcast") -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, Arrow for pandas, no web UI."""
+    """A session with the settings the jobs assume: AQE on, UTC, Arrow for pandas, no web UI.
+
+    Python call-site capture for DataFrame errors is off: it inspects the Python stack on every
+    column operation and doubles the time to build the 87-feature plan.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -20,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
