@@ -93,71 +93,88 @@ def probe_feature_job(spark: SparkSession, folder: str, size: int | None = SIZE)
 
 
 def segment_long_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean labelled samples numbered within segments of 150,000: run_id, seg, i, sample_no, x, label."""
     return long_form(spark, folder)
 
 
 def segment_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's extent and target (label of its last clean sample): run_id, seg, n, first/last sample_no, target."""
     return segments.segment_targets(_samples(spark, folder), SIZE)
 
 
 def segment_sample_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """The array form: run_id, seg, n, samples (time-ordered array) and target."""
     return segments.segment_sample_arrays(_samples(spark, folder), SIZE)
 
 
 def run_segment_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: raw rows, clean and left-out samples, full and partial segments, unlabelled samples."""
     return segments.run_segment_inventory(_samples(spark, folder), SIZE)
 
 
 def raw_sample_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine table of samples that must not enter features, with the reason."""
     return quality.raw_sample_validation(_samples(spark, folder))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: raw rows, distinct samples, extra rows, repeated samples and most copies of one sample."""
     return quality.duplicate_delivery_report(_samples(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: samples, samples received after a later sample, and the largest delay in seconds."""
     return quality.late_arrival_report(_samples(spark, folder))
 
 
 def run_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ids found in only one of runs and acoustic_samples: unknown_run or no_samples."""
     return quality.run_reference_check(read_table(spark, folder, "runs"), _samples(spark, folder))
 
 
 def label_cycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure cycles of each run's label: extent, labelled samples, largest and smallest label."""
     return quality.label_cycle_summary(_samples(spark, folder))
 
 
 def approx_segment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched percentiles 10..90 per segment, within 0.1% of n in rank."""
     return approx.approx_segment_percentiles(segments.clean_segmented(_samples(spark, folder), SIZE), KEYS)
 
 
 def approx_unique_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched share of distinct values per segment."""
     return approx.approx_unique_ratio(segments.clean_segmented(_samples(spark, folder), SIZE), KEYS)
 
 
 def approx_run_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched percentiles 1, 10, 50, 90, 99 of each whole run; no run has to fit one task."""
     return approx.approx_run_percentiles(segments.clean_segmented(_samples(spark, folder), SIZE))
 
 
 def probe_sample_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Probe samples numbered by file order within their segment: seg_name, i, x."""
     return probes.read_probe_positions(spark, folder)
 
 
 def manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest in file order: ordinal, seg_name."""
     return probes.read_manifest(spark, folder)
 
 
 def probe_tail_segments(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """The last ``size`` samples of each listed probe segment, renumbered from 0."""
     return probes.probe_tail_segments(probes.read_probe_positions(spark, folder), probes.read_manifest(spark, folder), size)
 
 
 def manifest_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed ids without samples (missing) and probe segments nobody listed (unlisted)."""
     samples = read_table(spark, folder, "probe_samples").select("seg_name")
     return probes.manifest_coverage_check(samples, read_table(spark, folder, "manifest"))
 
 
 def probe_segment_inventory(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """Every probe segment with its length, whether it is listed, its scoring window and manifest ordinal."""
     samples = read_table(spark, folder, "probe_samples").select("seg_name")
     return probes.probe_segment_inventory(samples, probes.read_manifest(spark, folder), size)
 
