@@ -114,6 +114,7 @@ def test_signal_csv_rejects_a_bad_line(spark, scratch):
     folder = f"{scratch}/bad"
     os.makedirs(folder)
     with open(f"{folder}/1.csv", "w") as fh:
+        # A made-up file with one deliberately corrupted line.
         fh.write("acoustic_data,time_to_failure\n1.0,0.5\nnot-a-number,0.4\n")
     with pytest.raises(Exception):
         csv_files.read_signal_csv(spark, folder).collect()
