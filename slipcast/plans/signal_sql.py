@@ -346,6 +346,43 @@ SELECT st.run_id, st.seg, CAST(st.n AS BIGINT) AS n,
     for b in _ENTROPY_BINS
 ) + "\nFROM st\n"
 
+# Welch density: half-overlapping frames of L = min(n, 256) samples, each mean-removed and
+# Hann-weighted, power at bins 1, 10, 50 and 100 averaged over the complete frames.
+WELCH_DENSITY_SQL = _LONG_FORM + """
+, geo AS (
+  SELECT run_id, seg, n, LEAST(n, 256) AS len, LEAST(n, 256) - LEAST(n, 256) // 2 AS hop FROM st
+), fr AS (
+  SELECT run_id, seg, n, len, hop, UNNEST(range(0, (n - len) // hop + 1)) AS f FROM geo
+), fx AS (
+  SELECT fr.run_id, fr.seg, fr.n, fr.len, fr.f, CAST(lf.i - fr.f * fr.hop AS DOUBLE) AS j, lf.x
+  FROM fr JOIN lf ON lf.run_id = fr.run_id AND lf.seg = fr.seg AND lf.i >= fr.f * fr.hop AND lf.i < fr.f * fr.hop + fr.len
+), fm AS (
+  SELECT run_id, seg, f, AVG(x) AS m FROM fx GROUP BY run_id, seg, f
+), fw AS (
+  SELECT fx.*, fx.x - fm.m AS y, 0.5 - 0.5 * COS(2 * PI() * fx.j / fx.len) AS h FROM fx JOIN fm USING (run_id, seg, f)
+), pw AS (
+  SELECT run_id, seg, f, ANY_VALUE(n) AS n, ANY_VALUE(len) AS len, SUM(h * h) AS hh,
+         SUM(y * h * COS(2 * PI() * 1 * j / len)) AS c1, SUM(y * h * SIN(2 * PI() * 1 * j / len)) AS s1,
+         SUM(y * h * COS(2 * PI() * 10 * j / len)) AS c10, SUM(y * h * SIN(2 * PI() * 10 * j / len)) AS s10,
+         SUM(y * h * COS(2 * PI() * 50 * j / len)) AS c50, SUM(y * h * SIN(2 * PI() * 50 * j / len)) AS s50,
+         SUM(y * h * COS(2 * PI() * 100 * j / len)) AS c100, SUM(y * h * SIN(2 * PI() * 100 * j / len)) AS s100
+  FROM fw GROUP BY run_id, seg, f
+), dens AS (
+  SELECT run_id, seg, ANY_VALUE(n) AS n, ANY_VALUE(len) AS len,
+         AVG(CASE WHEN len % 2 = 0 AND 2 * 1 = len THEN 1 ELSE 2 END * (c1 * c1 + s1 * s1) / hh) AS p1,
+         AVG(CASE WHEN len % 2 = 0 AND 2 * 10 = len THEN 1 ELSE 2 END * (c10 * c10 + s10 * s10) / hh) AS p10,
+         AVG(CASE WHEN len % 2 = 0 AND 2 * 50 = len THEN 1 ELSE 2 END * (c50 * c50 + s50 * s50) / hh) AS p50,
+         AVG(CASE WHEN len % 2 = 0 AND 2 * 100 = len THEN 1 ELSE 2 END * (c100 * c100 + s100 * s100) / hh) AS p100
+  FROM pw GROUP BY run_id, seg
+)
+SELECT run_id, seg, CAST(n AS BIGINT) AS n,
+       CASE WHEN 1 <= len // 2 THEN p1 END AS spkt_welch_density_1,
+       CASE WHEN 10 <= len // 2 THEN p10 END AS spkt_welch_density_10,
+       CASE WHEN 50 <= len // 2 THEN p50 END AS spkt_welch_density_50,
+       CASE WHEN 100 <= len // 2 THEN p100 END AS spkt_welch_density_100
+FROM dens
+"""
+
 STATEMENTS: dict[str, str] = {
     "segment_long_form": SEGMENT_LONG_FORM_SQL,
     "basic_segment_stats": BASIC_SEGMENT_STATS_SQL,
@@ -369,6 +406,7 @@ STATEMENTS: dict[str, str] = {
     "segment_targets": SEGMENT_TARGETS_SQL,
     "segment_sample_arrays": SEGMENT_SAMPLE_ARRAYS_SQL,
     "binned_entropy_features": BINNED_ENTROPY_FEATURES_SQL,
+    "welch_density": WELCH_DENSITY_SQL,
     "raw_sample_validation": RAW_SAMPLE_VALIDATION_SQL,
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
