@@ -208,7 +208,8 @@ SELECT run_id, seg, CAST(n AS BIGINT) AS n,
 FROM fs
 """
 
-PEAK_COUNTS_SQL = _LONG_FORM + _LEADS + """
+# Largest neighbour within 10, 50, 100 and 500 samples on each side, per sample.
+_PEAK_NEIGHBOURS = """
 , nb AS (
   SELECT run_id, seg, n, i, x,
     GREATEST(MAX(x) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), MAX(x) OVER (w ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING)) AS m10,
@@ -217,6 +218,9 @@ PEAK_COUNTS_SQL = _LONG_FORM + _LEADS + """
     GREATEST(MAX(x) OVER (w ROWS BETWEEN 500 PRECEDING AND 1 PRECEDING), MAX(x) OVER (w ROWS BETWEEN 1 FOLLOWING AND 500 FOLLOWING)) AS m500
   FROM ld WINDOW w AS (PARTITION BY run_id, seg ORDER BY i)
 )
+"""
+
+PEAK_COUNTS_SQL = _LONG_FORM + _LEADS + _PEAK_NEIGHBOURS + """
 SELECT run_id, seg, CAST(ANY_VALUE(n) AS BIGINT) AS n,
   CAST(SUM(CASE WHEN i >= 10 AND i <= n - 11 AND x > m10 THEN 1 ELSE 0 END) AS BIGINT) AS num_peaks_10,
   CAST(SUM(CASE WHEN i >= 50 AND i <= n - 51 AND x > m50 THEN 1 ELSE 0 END) AS BIGINT) AS num_peaks_50,
@@ -348,7 +352,7 @@ SELECT st.run_id, st.seg, CAST(st.n AS BIGINT) AS n,
 
 # Welch density: half-overlapping frames of L = min(n, 256) samples, each mean-removed and
 # Hann-weighted, power at bins 1, 10, 50 and 100 averaged over the complete frames.
-WELCH_DENSITY_SQL = _LONG_FORM + """
+_WELCH_FRAMES = """
 , geo AS (
   SELECT run_id, seg, n, LEAST(n, 256) AS len, LEAST(n, 256) - LEAST(n, 256) // 2 AS hop FROM st
 ), fr AS (
@@ -375,6 +379,9 @@ WELCH_DENSITY_SQL = _LONG_FORM + """
          AVG(CASE WHEN len % 2 = 0 AND 2 * 100 = len THEN 1 ELSE 2 END * (c100 * c100 + s100 * s100) / hh) AS p100
   FROM pw GROUP BY run_id, seg
 )
+"""
+
+WELCH_DENSITY_SQL = _LONG_FORM + _WELCH_FRAMES + """
 SELECT run_id, seg, CAST(n AS BIGINT) AS n,
        CASE WHEN 1 <= len // 2 THEN p1 END AS spkt_welch_density_1,
        CASE WHEN 10 <= len // 2 THEN p10 END AS spkt_welch_density_10,
@@ -383,6 +390,27 @@ SELECT run_id, seg, CAST(n AS BIGINT) AS n,
 FROM dens
 """
 
+FEATURE_SUBSET_SELECTION_SQL = _LONG_FORM + _LEADS + _PEAK_NEIGHBOURS + _WELCH_FRAMES + """
+, pk AS (
+  SELECT run_id, seg, CAST(SUM(CASE WHEN i >= 500 AND i <= n - 501 AND x > m500 THEN 1 ELSE 0 END) AS BIGINT) AS num_peaks_500
+  FROM nb GROUP BY run_id, seg
+), ac AS (
+  SELECT ld.run_id, ld.seg, SUM((x - ld.mu) * (x1000 - ld.mu)) AS s1000 FROM ld GROUP BY ld.run_id, ld.seg
+), pc AS (
+  SELECT run_id, seg, quantile_cont(x, 0.5) AS p50 FROM lf GROUP BY run_id, seg
+)
+SELECT cm.run_id, cm.seg, CAST(cm.n AS BIGINT) AS n, cm.mu AS mean, pc.p50 AS percentile_50,
+       CASE WHEN cm.n > 1000 AND cm.m2 > 1e-8 THEN ac.s1000 / ((cm.n - 1000) * cm.m2) END AS autocorrelation_1000,
+       pk.num_peaks_500,
+       CASE WHEN 10 <= dens.len // 2 THEN dens.p10 END AS spkt_welch_density_10
+FROM cm JOIN pc USING (run_id, seg) JOIN ac USING (run_id, seg) JOIN pk USING (run_id, seg) JOIN dens USING (run_id, seg)
+"""
+
+BASELINE_PREDICTION_FILE_SQL = _LONG_FORM + """
+, tg AS (SELECT run_id, seg, arg_max_null(label, sample_no) AS target FROM lf GROUP BY run_id, seg)
+SELECT seg_name, (SELECT AVG(target) FROM tg WHERE target IS NOT NULL) AS time_to_failure FROM manifest
+"""
+
 STATEMENTS: dict[str, str] = {
     "segment_long_form": SEGMENT_LONG_FORM_SQL,
     "basic_segment_stats": BASIC_SEGMENT_STATS_SQL,
@@ -407,6 +435,8 @@ STATEMENTS: dict[str, str] = {
     "segment_sample_arrays": SEGMENT_SAMPLE_ARRAYS_SQL,
     "binned_entropy_features": BINNED_ENTROPY_FEATURES_SQL,
     "welch_density": WELCH_DENSITY_SQL,
+    "feature_subset_selection": FEATURE_SUBSET_SELECTION_SQL,
+    "baseline_prediction_file": BASELINE_PREDICTION_FILE_SQL,
     "raw_sample_validation": RAW_SAMPLE_VALIDATION_SQL,
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,

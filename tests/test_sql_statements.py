@@ -3,7 +3,7 @@ import os
 import pytest
 from compare import duckdb_rows, mismatches
 
-from slipcast.plans import signal, signal_sql
+from slipcast.plans import signal, signal_sql, training
 
 KEYS = {
     "segment_long_form": ["run_id", "sample_no"],
@@ -14,6 +14,7 @@ KEYS = {
     "run_reference_check": ["run_id"],
     "run_segment_inventory": ["run_id"],
     "manifest_coverage_check": ["seg_name"],
+    "baseline_prediction_file": ["seg_name"],
 }
 ANGLES = ("fft_1_angle", "fft_2_angle", "fft_3_angle")
 
@@ -22,7 +23,8 @@ ANGLES = ("fft_1_angle", "fft_2_angle", "fft_3_angle")
 @pytest.mark.parametrize("name", sorted(signal_sql.STATEMENTS))
 def test_query_equals_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
-    df = getattr(signal, name)(spark, path)
+    job = getattr(signal, name, None) or getattr(training, name)
+    df = job(spark, path)
     cols, want = duckdb_rows(path, signal_sql.STATEMENTS[name])
     assert df.columns == cols
     got = df.collect()
