@@ -121,3 +121,42 @@ def test_stream_quarantine_matches_batch_and_resumes(spark, scratch):
     got = stream_quarantine(spark, src, work)
     want = quality.raw_sample_validation(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r.run_id, r.sample_no, r.reason) for r in got.collect()) == sorted((r.run_id, r.sample_no, r.reason) for r in want.collect())
+
+
+def test_stream_probe_scores_match_batch_scoring(spark, scratch):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from slipcast.functions.registry import FEATURE_NAMES
+    from slipcast.ml import boosting
+    from slipcast.ml.boosting import BoostParams
+    from slipcast.operators.features import extract_features
+    from slipcast.streaming.jobs import stream_probe_scores
+
+    # Made-up training rows: ten segments whose spread grows with a made-up target.
+    rng = np.random.default_rng(4)
+    long_rows = [(s, i, float(v * (1 + s)), float(s)) for s in range(10) for i, v in enumerate(rng.integers(-20, 20, 300))]
+    train = extract_features(spark.createDataFrame(long_rows, "seg bigint, i bigint, x double, label double"), ["seg"], None, label="label")
+    model = boosting.fit_fixed(train, FEATURE_NAMES, "target", BoostParams(step_size=0.5), 5, 3)
+    model_path = f"{scratch}/model"
+    model.write().save(model_path)
+
+    # Made-up probe deliveries: "b" continues from the first file into the second.
+    src = f"{scratch}/probe"
+    os.makedirs(src)
+    first = [("a", float(v)) for v in rng.integers(-50, 50, 400)] + [("b", float(v)) for v in rng.integers(-5, 5, 200)]
+    second = [("b", float(v)) for v in rng.integers(-90, 90, 250)] + [("c", float(v)) for v in rng.integers(-9, 9, 120)]
+    for name, rows in (("part-000", first), ("part-001", second)):
+        pq.write_table(pa.table({"seg_name": [r[0] for r in rows], "acoustic_data": [r[1] for r in rows]}), f"{src}/{name}.parquet")
+    manifest = spark.createDataFrame([(0, "b"), (1, "a")], "ordinal bigint, seg_name string")
+
+    got = [tuple(r) for r in stream_probe_scores(spark, src, manifest, model_path, size=300, work_dir=f"{scratch}/work").collect()]
+
+    positions = [(s, k, x) for s in ("a", "b") for k, x in enumerate([x for n, x in first + second if n == s])]
+    tails = [(s, k - max(0, sum(1 for p in positions if p[0] == s) - 300), x) for s, k, x in positions if k >= sum(1 for p in positions if p[0] == s) - 300]
+    window = spark.createDataFrame(tails, "seg_name string, i bigint, x double")
+    want = {r.seg_name: r.prediction for r in model.transform(extract_features(window, ["seg_name"], None)).collect()}
+    assert [s for s, _ in got] == ["b", "a"]
+    assert all(p == pytest.approx(want[s]) for s, p in got)
+    scores = spark.read.parquet(f"{scratch}/work/scores")
+    assert scores.where(F.col("seg_name") == "b").select("revision").distinct().count() == 2
