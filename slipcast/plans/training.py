@@ -39,10 +39,12 @@ class Workspace:
     probe: DataFrame | None = None
 
 
-def prepare(spark: SparkSession, folder: str, with_probe: bool = False, purpose: str = "training", probe_size: int | None = signal.SIZE) -> Workspace:
-    """Writes the labelled training rows (and optionally the probe feature rows) and reads them back."""
+def prepare(
+    spark: SparkSession, folder: str, with_probe: bool = False, purpose: str = "training", probe_size: int | None = signal.SIZE, size: int = signal.SIZE
+) -> Workspace:
+    """Writes the labelled training rows (segments of ``size``) and optionally the probe feature rows, and reads them back."""
     root = fresh_dir(spark, purpose)
-    signal.segment_feature_job(spark, folder).where(F.col("target").isNotNull()).write.parquet(f"{root}/training_features")
+    signal.segment_feature_job(spark, folder, size).where(F.col("target").isNotNull()).write.parquet(f"{root}/training_features")
     training = spark.read.parquet(f"{root}/training_features")
     probe = None
     if with_probe:
@@ -119,16 +121,18 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold bigint, round bigint, train_mae double, valid_mae double")
 
 
-def kfold_ensemble_job(spark: SparkSession, folder: str, output_csv: str | None = None) -> DataFrame:
+def kfold_ensemble_job(
+    spark: SparkSession, folder: str, output_csv: str | None = None, size: int = signal.SIZE, params: BoostParams = BoostParams()
+) -> DataFrame:
     """The main job: features, five early-stopped fold models, held-out error, averaged probe predictions.
 
     Writes under the run folder: training and probe feature tables, folds, fold models, best
     rounds, out-of-fold predictions, fold and pooled MAE/RMSE, and the prediction CSV
     (``output_csv`` or ``<run folder>/submission.csv``). Returns seg_name, time_to_failure in
-    manifest order.
+    manifest order. ``size`` is the training segment length; probe windows stay 150,000.
     """
-    ws = prepare(spark, folder, with_probe=True, purpose="kfold_ensemble")
-    trained = train_folds(ws)
+    ws = prepare(spark, folder, with_probe=True, purpose="kfold_ensemble", size=size)
+    trained = train_folds(ws, params)
     metrics.fold_error_metrics(trained.out_of_fold).write.parquet(f"{ws.root}/fold_metrics")
     parts = []
     for f, fit in trained.fits.items():
