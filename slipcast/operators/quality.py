@@ -25,6 +25,16 @@ def _block(col: str = "sample_no") -> F.Column:
     return F.floor(F.col(col) / F.lit(BLOCK)).cast("bigint")
 
 
+def _keyed(samples: DataFrame) -> DataFrame:
+    """Samples with their (never NULL) keys stated as such.
+
+    The block table is joined back to the rows it came from; the join makes the optimizer infer
+    non-NULL keys on one side only, which would make the two sides differ and shuffle the samples
+    twice. Stating the filter at the source keeps both sides identical, so the exchange is reused.
+    """
+    return samples.where(F.col("run_id").isNotNull() & F.col("sample_no").isNotNull())
+
+
 def raw_sample_validation(samples: DataFrame) -> DataFrame:
     """Quarantine table: one row per distinct (run_id, sample_no) whose acoustic_data is not finite.
 
@@ -66,7 +76,7 @@ def late_arrival_report(samples: DataFrame) -> DataFrame:
     measured from the earliest such arrival. The suffix minimum of received_at is built per block
     (ordered window inside the block) and across blocks (one row per block), never over a run.
     """
-    rows = samples.select("run_id", "sample_no", "received_at", _block().alias("blk")).repartition("run_id", "blk")
+    rows = _keyed(samples).select("run_id", "sample_no", "received_at", _block().alias("blk")).repartition("run_id", "blk")
     # Repeated rows are identical; one per sample. Clustering on (run_id, blk) already satisfies it.
     rows = rows.groupBy("run_id", "blk", "sample_no").agg(F.min("received_at").alias("received_at"))
     per_block = rows.groupBy("run_id", "blk").agg(F.min("received_at").alias("blk_min"))
@@ -135,8 +145,10 @@ def label_cycle_summary(samples: DataFrame) -> DataFrame:
     starts: per block in the small block table, per row inside the block.
     """
     clean = (
-        samples.where(is_finite(F.col("acoustic_data")) & F.col("time_to_failure").isNotNull())
+        _keyed(samples)
+        .where(is_finite(F.col("acoustic_data")) & F.col("time_to_failure").isNotNull())
         .select("run_id", "sample_no", F.col("time_to_failure").alias("label"), _block().alias("blk"))
+        .where(F.col("blk").isNotNull())
         .repartition("run_id", "blk")
     )
     clean = clean.groupBy("run_id", "blk", "sample_no").agg(F.first("label").alias("label"))

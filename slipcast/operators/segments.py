@@ -114,19 +114,27 @@ def run_segment_inventory(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataF
     then segments per run. No step collects a run into one task.
     """
     size = _check_size(size)
-    raw = samples.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    distinct = distinct_samples(samples).select(
+    # One row per distinct sample with its number of copies: raw rows are the sum of copies, so
+    # the samples are read and shuffled once for both counts.
+    distinct = samples.groupBy("run_id", "sample_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("acoustic_data").alias("acoustic_data"),
+        F.first("time_to_failure").alias("time_to_failure"),
+    ).select(
         "run_id",
+        "copies",
         F.floor(F.col("sample_no") / F.lit(size)).cast("bigint").alias("seg"),
         is_finite(F.col("acoustic_data")).alias("ok"),
         F.col("time_to_failure").isNull().alias("nolabel"),
     )
     per_seg = distinct.groupBy("run_id", "seg").agg(
+        F.sum("copies").alias("raw"),
         F.count_if("ok").alias("n"),
         F.count_if(~F.col("ok")).alias("bad"),
         F.count_if(F.col("ok") & F.col("nolabel")).alias("unl"),
     )
     per_run = per_seg.groupBy("run_id").agg(
+        F.sum("raw").cast("bigint").alias("raw_rows"),
         F.sum("n").cast("bigint").alias("clean_samples"),
         F.sum("bad").cast("bigint").alias("left_out"),
         F.count_if(F.col("n") > 0).alias("segments"),
@@ -135,7 +143,7 @@ def run_segment_inventory(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataF
         F.max_by("n", F.when(F.col("n") > 0, F.col("seg"))).alias("last_segment_n"),
         F.sum("unl").cast("bigint").alias("unlabelled"),
     )
-    return raw.join(per_run, "run_id", "inner").select(
+    return per_run.select(
         "run_id",
         "raw_rows",
         "clean_samples",
