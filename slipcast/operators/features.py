@@ -67,6 +67,26 @@ def _needed_leads(names: set[str]) -> list[int]:
     return sorted(leads)
 
 
+def _mean(x: Column, over=lambda c: c) -> Column:
+    """The mean, exact for a constant segment, where a sum's rounding would put samples above or below it."""
+    low, high = over(F.min(x)), over(F.max(x))
+    return F.when(low == high, low).otherwise(over(F.avg(x)))
+
+
+def _moments_branch(long_df: DataFrame, keys: list[str], feats: list[Feature]) -> DataFrame:
+    """Features that do not depend on the samples' order: one aggregate without a window or a sort."""
+    x = F.col("x")
+    bands = [F.count_if((F.lit(True) if lo is None else x >= lo) & (F.lit(True) if hi is None else x < hi)).alias(name) for lo, hi, name in BANDS]
+    agg = long_df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), _mean(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max"), F.var_pop(x).alias("_m2"),
+        F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"), F.sum(x * x).alias("abs_energy"), *bands,
+    )
+    m2 = F.col("_m2")
+    third, fourth = F.col("_g1") * F.pow(m2, 1.5), (F.col("_g2") + 3.0) * m2 * m2
+    agg = agg.withColumns({"_m3": F.when(m2 > 0, third).otherwise(0.0), "_m4": F.when(m2 > 0, fourth).otherwise(0.0)})
+    return agg.select(*keys, F.col("_n").cast("bigint").alias("n"), *_finish_ordered({f.name for f in feats}))
+
+
 def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature], with_target: bool = False) -> DataFrame:
     names = {f.name for f in feats}
     w = Window.partitionBy(*keys).orderBy("i")
@@ -75,7 +95,7 @@ def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature], w
     x = F.col("x")
     mu = F.col("_mu")
 
-    cols = [*keys, "i", "x", F.count(F.lit(1)).over(whole).alias("_n"), F.avg(x).over(whole).alias("_mu")]
+    cols = [*keys, "i", "x", F.count(F.lit(1)).over(whole).alias("_n"), _mean(x, lambda c: c.over(whole)).alias("_mu")]
     if with_target:
         cols.append("_label")
     cols += [F.min(x).over(whole).alias("_lo"), F.max(x).over(whole).alias("_hi")]
@@ -95,7 +115,7 @@ def _ordered_branch(long_df: DataFrame, keys: list[str], feats: list[Feature], w
     nd = F.col("_n").cast("double")
     aggs: dict[str, Column] = {
         "_n": F.first("_n"),
-        "mean": F.avg(x),
+        "mean": F.first(mu),
         "max": F.max(x),
         "min": F.min(x),
         "_m2": F.avg(d * d),
@@ -398,11 +418,13 @@ _BRANCHES = {
     "histogram": _histogram_branch,
     "welch": _welch_branch,
     "peaks": _peaks_branch,
+    "moments": _moments_branch,
 }
 
 
-def _family_branch(family: str) -> str:
-    return "ordered" if family in ("moments", "sequence") else family
+def _branch(f: Feature) -> str:
+    """The counts around the mean need it beside each sample, which the ordered branch has."""
+    return "ordered" if f.family == "sequence" or f.name in ("count_above_mean", "count_below_mean") else f.family
 
 
 def extract_features(
@@ -420,7 +442,7 @@ def extract_features(
     if label is not None:
         by_branch["ordered"] = []
     for f in feats:
-        by_branch.setdefault(_family_branch(f.family), []).append(f)
+        by_branch.setdefault(_branch(f), []).append(f)
     if not by_branch:
         by_branch["ordered"] = []
     src = long_df.select(*keys, "i", "x", *([F.col(label).alias("_label")] if label is not None else []))

@@ -1,15 +1,8 @@
 """Unlabelled probe segments: positions from file order, the manifest, coverage and scoring windows.
 
-Probe samples have no position column; a segment's rows are contiguous in the file and in time
-order. Positions come from the row index Parquet keeps per file, without sorting the samples:
-
-- a *piece* is the run of one segment's rows inside one file; a piece table (one row per
-  segment and file: first row, last row, count) is a small aggregate;
-- a segment's position is the count of its rows in earlier pieces plus the offset of the row
-  inside its piece, joined back on (segment, file).
-
-When a piece turns out not to be contiguous (the rows of one segment interleave with others),
-positions fall back to a rank of (file, row) inside the segment, which is always exact.
+Probe samples have no position column; row order in the file is time order. The samples are
+shuffled once, by segment, and numbered there by file and row index. A segment is bounded, and the
+windows that need its length use the same partitioning.
 """
 
 from __future__ import annotations
@@ -26,12 +19,6 @@ class MissingSegmentError(ValueError):
     """The manifest lists segment ids that have no samples."""
 
 
-def _pieces(located: DataFrame) -> DataFrame:
-    return located.groupBy("seg_name", "_file").agg(
-        F.min("_row").alias("_r0"), F.max("_row").alias("_r1"), F.count(F.lit(1)).alias("_cnt")
-    )
-
-
 def probe_sample_positions(spark: SparkSession, probe_path: str) -> DataFrame:
     """(seg_name, i, x): every probe sample with its 0-based rank among its segment's rows in file order."""
     located = read_in_file_order(spark, probe_path).select("seg_name", F.col("acoustic_data").alias("x"), "_file", "_row")
@@ -39,17 +26,13 @@ def probe_sample_positions(spark: SparkSession, probe_path: str) -> DataFrame:
 
 
 def positions_in_file_order(located: DataFrame) -> DataFrame:
-    """Positions for rows with ``seg_name``, ``x``, ``_file`` and ``_row`` (see module docstring)."""
-    pieces = _pieces(located)
-    gaps = pieces.where(F.col("_r1") - F.col("_r0") + 1 != F.col("_cnt")).limit(1).count()
-    if gaps:
-        w = Window.partitionBy("seg_name").orderBy("_file", "_row")
-        return located.select("seg_name", (F.row_number().over(w) - 1).cast("bigint").alias("i"), "x")
-    before = Window.partitionBy("seg_name").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("seg_name", "_file", "_r0", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return located.join(offsets, ["seg_name", "_file"], "inner").select(
-        "seg_name", (F.col("_off") + F.col("_row") - F.col("_r0")).cast("bigint").alias("i"), "x"
-    )
+    """Positions for rows with ``seg_name``, ``x``, ``_file`` and ``_row``.
+
+    One window per segment over file order, so it holds for segments that are interleaved or lie in
+    several files; steps that need a whole segment later reuse its partitioning.
+    """
+    w = Window.partitionBy("seg_name").orderBy("_file", "_row")
+    return located.select("seg_name", (F.row_number().over(w) - 1).cast("bigint").alias("i"), "x")
 
 
 def manifest_ingest(spark: SparkSession, manifest_path: str) -> DataFrame:
@@ -66,7 +49,7 @@ def manifest_ingest(spark: SparkSession, manifest_path: str) -> DataFrame:
 def check_manifest(manifest: DataFrame) -> None:
     """Raises when a seg_name is NULL or listed more than once."""
     bad = manifest.groupBy("seg_name").agg(F.count(F.lit(1)).alias("c")).where(F.col("seg_name").isNull() | (F.col("c") > 1))
-    rows = bad.limit(20).collect()
+    rows = bad.collect()
     if rows:
         names = ", ".join("NULL" if r.seg_name is None else repr(r.seg_name) for r in rows)
         raise ValueError(f"manifest seg_name must be unique and not NULL; offending: {names}")
@@ -88,18 +71,17 @@ def require_listed_present(manifest: DataFrame, present: DataFrame) -> None:
 def probe_tail_segments(positions: DataFrame, manifest: DataFrame, size: int = DEFAULT_TAIL) -> DataFrame:
     """(seg_name, i, x): the last ``size`` samples of each listed segment, renumbered from 0.
 
-    Listed ids without samples are an error that names them. The segment lengths are a small
-    aggregate joined back; the samples themselves are only filtered.
+    Listed ids without samples are an error that names them. The segment lengths come from a window
+    on the partitioning that numbered the samples.
     """
     if size is None or int(size) <= 0:
         raise ValueError("tail size must be a positive integer")
-    lengths = segment_lengths(positions)
-    require_listed_present(manifest, lengths)
-    listed = lengths.join(manifest.select("seg_name"), "seg_name", "left_semi")
+    require_listed_present(manifest, positions)
     start = F.greatest(F.col("n") - F.lit(int(size)), F.lit(0))
     return (
-        positions.join(listed, "seg_name", "inner")
+        positions.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("seg_name")))
         .where(F.col("i") >= start)
+        .join(manifest.select("seg_name"), "seg_name", "left_semi")
         .select("seg_name", (F.col("i") - start).cast("bigint").alias("i"), "x")
     )
 

@@ -129,7 +129,7 @@ def samples_with_known_runs(runs: DataFrame, samples: DataFrame, on_unknown: str
         raise ValueError("on_unknown must be 'fail' or 'quarantine'")
     if on_unknown == "fail":
         unknown = run_reference_check(runs, samples).where(F.col("status") == "unknown_run")
-        ids = [r.run_id for r in unknown.select("run_id").limit(50).collect()]
+        ids = [r.run_id for r in unknown.select("run_id").collect()]
         if ids:
             raise UnknownRunError(f"samples refer to unregistered run_id(s): {', '.join(map(str, ids))}")
         return samples

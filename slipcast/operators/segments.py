@@ -84,6 +84,17 @@ def segment_targets(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     )
 
 
+def last_labels(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
+    """run_id, seg and target alone, as in ``segment_targets``.
+
+    Copies of a sample have one label, so they need not be removed, and every task reduces its rows
+    to one for each segment before the shuffle.
+    """
+    seg = F.floor(F.col("sample_no") / F.lit(_check_size(size))).cast("bigint").alias("seg")
+    clean = samples.where(is_finite(F.col("acoustic_data"))).select("run_id", seg, "sample_no", "time_to_failure")
+    return clean.groupBy(*KEYS).agg(F.max_by("time_to_failure", "sample_no").alias("target"))
+
+
 def segment_sample_arrays(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """The array form: one row per segment with its samples in time order and its target.
 

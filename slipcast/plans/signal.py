@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slipcast.functions.registry import FEATURE_NAMES
 from slipcast.operators import approx, probes, quality, segments
 from slipcast.operators.features import extract_features
+from slipcast.sources import csv_files
 from slipcast.sources.tables import read_table
 
 SIZE = segments.DEFAULT_SIZE
@@ -67,14 +68,31 @@ welch_density = _features([f"spkt_welch_density_{k}" for k in (1, 10, 50, 100)])
 SUBSET_EXAMPLE = ["mean", "percentile_50", "autocorrelation_1000", "num_peaks_500", "spkt_welch_density_10"]
 
 
-def feature_subset_selection(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+def feature_subset_selection(spark: SparkSession, folder: str, names: list[str] | None = None, size: int = SIZE) -> DataFrame:
     """Only the named features, in the given order, repeats dropped; unknown names are an error."""
-    return segment_features(spark, folder, list(names) if names is not None else SUBSET_EXAMPLE)
+    return segment_features(spark, folder, list(names) if names is not None else SUBSET_EXAMPLE, size)
 
 
 def segment_feature_job(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
     """The feature table: run_id, seg, n, target and all 87 features, one row per segment."""
-    return extract_features(long_form(spark, folder, size), KEYS, None, label="label")
+    return labelled_features(_samples(spark, folder), size)
+
+
+def labelled_features(samples: DataFrame, size: int = SIZE) -> DataFrame:
+    """run_id, seg, n, target and all 87 features of labelled samples; the target is found before any shuffle of samples."""
+    features = extract_features(segments.segment_long_form(samples, size), KEYS)
+    targets = segments.last_labels(samples, size)
+    return features.join(targets, KEYS).select(*KEYS, "n", F.col("target").cast("double"), *FEATURE_NAMES)
+
+
+def csv_feature_job(spark: SparkSession, csv_folder: str, size: int = SIZE, output: str | None = None, prefix: str = "train_") -> DataFrame:
+    """The feature table, with segment names ``seg_id``, of a folder with one headed signal CSV per run.
+
+    With ``output`` the table is written there as Parquet and read back.
+    """
+    samples = csv_files.read_signal_csv(spark, csv_folder).withColumnRenamed("pos", "sample_no")
+    table = segments.segment_names(labelled_features(samples, size), prefix)
+    return spark.read.parquet(csv_files.write_feature_table(table, output)) if output else table
 
 
 def probe_feature_job(spark: SparkSession, folder: str, size: int | None = SIZE) -> DataFrame:
@@ -92,9 +110,9 @@ def probe_feature_job(spark: SparkSession, folder: str, size: int | None = SIZE)
     return extract_features(window, ["seg_name"], None)
 
 
-def segment_long_form(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean labelled samples numbered within segments of 150,000: run_id, seg, i, sample_no, x, label."""
-    return long_form(spark, folder)
+def segment_long_form(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """Clean labelled samples numbered within segments of ``size``: run_id, seg, i, sample_no, x, label."""
+    return long_form(spark, folder, size)
 
 
 def segment_targets(spark: SparkSession, folder: str) -> DataFrame:

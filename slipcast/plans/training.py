@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from slipcast.functions.registry import FEATURE_NAMES
 from slipcast.ml import boosting, folds, metrics
 from slipcast.ml.boosting import BoostParams
-from slipcast.operators import probes
+from slipcast.operators import probes, segments
 from slipcast.plans import signal
 from slipcast.session import fresh_dir
 from slipcast.sources import csv_files
+from slipcast.sources.tables import read_table
 
 KEYS = ["run_id", "seg"]
 # The tuning grid: (tree depth, tree count) in the order that breaks ties.
@@ -58,20 +59,26 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return signal.segment_feature_job(spark, folder).where(F.col("target").isNotNull())
 
 
-def kfold_assignment(spark: SparkSession, folder: str, k: int = ENSEMBLE_FOLDS, seed: int = 42) -> DataFrame:
+def known_targets(spark: SparkSession, folder: str, size: int = signal.SIZE) -> DataFrame:
+    """run_id, seg and target of the training segments."""
+    return segments.last_labels(read_table(spark, folder, "acoustic_samples"), size).where(F.col("target").isNotNull())
+
+
+def kfold_assignment(spark: SparkSession, folder: str, k: int = ENSEMBLE_FOLDS, seed: int = 42, size: int = signal.SIZE) -> DataFrame:
     """run_id, seg, fold: shuffled, seeded folds of near-equal size over the training segments."""
-    targets = signal.segment_targets(spark, folder).where(F.col("target").isNotNull())
+    root = fresh_dir(spark, "fold_targets")
+    known_targets(spark, folder, size).write.parquet(root)
+    targets = spark.read.parquet(root)
     return folds.kfold_assignment(targets.select(*KEYS), KEYS, k, seed)
 
 
-def baseline_fold_mae(spark: SparkSession, folder: str) -> DataFrame:
-    """Per fold and pooled MAE of the out-of-fold mean target; the fold assignment is written beside it."""
+def baseline_fold_mae(spark: SparkSession, folder: str, size: int = signal.SIZE) -> DataFrame:
+    """Per fold and pooled MAE of the out-of-fold mean target; targets and folds are written and used for both steps."""
     root = fresh_dir(spark, "baseline_fold_mae")
-    assignment = kfold_assignment(spark, folder)
-    assignment.write.parquet(f"{root}/folds")
-    targets = signal.segment_targets(spark, folder).where(F.col("target").isNotNull())
-    rows = spark.read.parquet(f"{root}/folds").join(targets.select(*KEYS, "target"), KEYS, "inner")
-    return metrics.baseline_fold_mae(rows)
+    known_targets(spark, folder, size).write.parquet(f"{root}/targets")
+    targets = spark.read.parquet(f"{root}/targets")
+    folds.kfold_assignment(targets.select(*KEYS), KEYS, ENSEMBLE_FOLDS, 42).write.parquet(f"{root}/folds")
+    return metrics.baseline_fold_mae(spark.read.parquet(f"{root}/folds").join(targets, KEYS))
 
 
 @dataclass
@@ -105,14 +112,14 @@ def train_folds(ws: Workspace, params: BoostParams = BoostParams(), k: int = ENS
     return FoldModels(spark.read.parquet(f"{ws.root}/folds"), fits, spark.read.parquet(f"{ws.root}/out_of_fold"), ws.root)
 
 
-def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = BoostParams()) -> DataFrame:
     """run_id, seg, fold, target, prediction: each training segment scored by the model that never saw it."""
-    return train_folds(prepare(spark, folder, purpose="out_of_fold")).out_of_fold
+    return train_folds(prepare(spark, folder, purpose="out_of_fold", size=size), params).out_of_fold
 
 
-def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+def learning_curve(spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = BoostParams()) -> DataFrame:
     """fold, round, train_mae, valid_mae after every boosting round up to each fold's stop."""
-    trained = train_folds(prepare(spark, folder, purpose="learning_curve"))
+    trained = train_folds(prepare(spark, folder, purpose="learning_curve", size=size), params)
     rows = [
         (f, r + 1, float(fit.train_curve[r]), float(fit.valid_curve[r]))
         for f, fit in trained.fits.items()
@@ -150,21 +157,24 @@ def kfold_ensemble_job(
 def export_predictions(predictions: DataFrame, manifest: DataFrame, path: str, value_col: str = "time_to_failure") -> DataFrame:
     """Writes the delivered CSV (header seg_name,time_to_failure; one line per manifest id, in order).
 
-    A listed id without a prediction is an error naming it; unlisted predictions are ignored.
+    A listed id without a prediction, or with several, is an error naming it; unlisted predictions are ignored.
     Returns the file read back as (line, seg_name, time_to_failure).
     """
     preds = predictions.select("seg_name", F.col(value_col).cast("double").alias("time_to_failure"))
     joined = manifest.join(preds, "seg_name", "left")
-    missing = [r.seg_name for r in joined.where(F.col("time_to_failure").isNull()).select("seg_name").limit(50).collect()]
+    missing = [r.seg_name for r in joined.where(F.col("time_to_failure").isNull()).select("seg_name").collect()]
     if missing:
         raise ValueError(f"no prediction for listed segment(s): {', '.join(missing)}")
+    repeated = [r.seg_name for r in joined.groupBy("seg_name").count().where("count > 1").collect()]
+    if repeated:
+        raise ValueError(f"several predictions for listed segment(s): {', '.join(repeated)}")
     csv_files.write_single_csv(joined.select("ordinal", "seg_name", "time_to_failure"), path, order_by="ordinal")
     return csv_files.read_prediction_file(manifest.sparkSession, path)
 
 
 def baseline_prediction_file(spark: SparkSession, folder: str, output_csv: str | None = None) -> DataFrame:
     """Every listed segment gets the mean training target over segments; also written as the delivered CSV."""
-    targets = signal.segment_targets(spark, folder).where(F.col("target").isNotNull())
+    targets = known_targets(spark, folder)
     mean = targets.agg(F.avg("target").alias("t"), F.count(F.lit(1)).alias("c")).first()
     if not mean["c"]:
         raise ValueError("no segment has a known target; the baseline is undefined")
@@ -199,21 +209,21 @@ def _grid_table(spark: SparkSession, scores: list[tuple[int, int, float]]) -> Da
     return spark.createDataFrame(rows, "max_depth bigint, num_trees bigint, mean_rmse double, chosen boolean")
 
 
-def grid_search_metrics(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
+def grid_search_metrics(spark: SparkSession, folder: str, params: BoostParams = BoostParams(), size: int = signal.SIZE) -> DataFrame:
     """max_depth, num_trees, mean_rmse, chosen: two-fold cross-validated RMSE of the four settings."""
-    ws = prepare(spark, folder, purpose="grid_search")
+    ws = prepare(spark, folder, purpose="grid_search", size=size)
     folds.kfold_assignment(ws.training.select(*KEYS), KEYS, GRID_FOLDS, params.seed).write.parquet(f"{ws.root}/folds")
     rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), KEYS, "inner").cache()
     return _grid_table(spark, _grid_scores(rows, params))
 
 
-def grid_search_scoring_job(spark: SparkSession, folder: str, params: BoostParams = BoostParams(), model_path: str | None = None) -> DataFrame:
+def grid_search_scoring_job(spark: SparkSession, folder: str, params: BoostParams = BoostParams(), model_path: str | None = None, size: int = signal.SIZE) -> DataFrame:
     """Tunes depth and tree count, refits the winner on all training rows, stores it, scores probes.
 
     Probe rows are whole listed segments. Writes the grid table and the refit model (to
     ``model_path`` or ``<run folder>/model``). Returns seg_name, prediction in manifest order.
     """
-    ws = prepare(spark, folder, with_probe=True, purpose="grid_search_scoring", probe_size=None)
+    ws = prepare(spark, folder, with_probe=True, purpose="grid_search_scoring", probe_size=None, size=size)
     folds.kfold_assignment(ws.training.select(*KEYS), KEYS, GRID_FOLDS, params.seed).write.parquet(f"{ws.root}/folds")
     rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), KEYS, "inner").cache()
     scores = _grid_scores(rows, params)
@@ -227,9 +237,9 @@ def grid_search_scoring_job(spark: SparkSession, folder: str, params: BoostParam
     return manifest.join(scored, "seg_name", "inner").orderBy("ordinal").select("seg_name", "prediction")
 
 
-def holdout_rmse(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
+def holdout_rmse(spark: SparkSession, folder: str, params: BoostParams = BoostParams(), size: int = signal.SIZE) -> DataFrame:
     """segments, rmse, mae on fold 0 of five, with the setting chosen and fitted on folds 1 to 4 only."""
-    ws = prepare(spark, folder, purpose="holdout")
+    ws = prepare(spark, folder, purpose="holdout", size=size)
     folds.kfold_assignment(ws.training.select(*KEYS), KEYS, ENSEMBLE_FOLDS, params.seed).write.parquet(f"{ws.root}/folds5")
     rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds5"), KEYS, "inner")
     held = rows.where(F.col("fold") == 0).drop("fold")

@@ -8,16 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "slipcast") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "slipcast") -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC, Arrow for pandas, no web UI.
 
     Python call-site capture for DataFrame errors is off: it inspects the Python stack on every
-    column operation and doubles the time to build the 87-feature plan.
+    column operation and doubles the time to build the 87-feature plan. ``shuffle_partitions`` is
+    left to the deployment's configuration unless it is given.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -25,8 +25,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:

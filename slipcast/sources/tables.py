@@ -46,4 +46,4 @@ def with_file_order(df: DataFrame, name: str = "_pos") -> DataFrame:
     files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    return df.join(F.broadcast(offsets), "_file", "inner").withColumn(name, F.col("_off") + F.col("_row")).drop("_off")
+    return df.join(offsets, "_file", "inner").withColumn(name, F.col("_off") + F.col("_row")).drop("_off")

@@ -107,4 +107,5 @@ def stream_probe_scores(
     query.awaitTermination()
     scores = spark.read.parquet(f"{work}/scores")
     latest = scores.groupBy("seg_name").agg(F.max_by("prediction", "revision").alias("prediction"))
+    probes.require_listed_present(manifest, latest)
     return manifest.join(latest, "seg_name", "inner").orderBy("ordinal").select("seg_name", "prediction")

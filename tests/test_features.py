@@ -95,8 +95,14 @@ def test_subset_keeps_order_and_drops_repeats(spark):
 def test_subset_plans_only_needed_branches(spark):
     df = extract_features(_long(spark, {0: [1, 2, 3, 4]}), ["seg"], ["mean", "max"])
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan or "HashAggregate" in plan
-    assert "Generate" not in plan  # no Welch frames or entropy bins
+    assert "HashAggregate" in plan
+    assert not any(node in plan for node in ("Window", "Sort", "Generate"))
+
+
+def test_constant_segment_that_sums_inexactly(spark):
+    names = ["mean", "skew", "kurtosis", "moment_3", "count_above_mean", "count_below_mean", "long_strk_above_mean", "long_strk_below_mean"]
+    got = extract_features(_long(spark, {0: [0.1] * 1000}), ["seg"], names).select(names).first()
+    assert tuple(got) == (0.1, None, None, 0.0, 0, 0, 0, 0)
 
 
 def test_target_is_label_of_last_sample(spark):
