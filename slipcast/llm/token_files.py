@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,10 @@ END = 2
 BLOCK_IDS = 1 << 20
 #: Rounds of pair replacement, new symbols of a round at most, and the fewest places a pair must have.
 ROUNDS, NEW_SYMBOLS, MIN_PLACES = 4, 2048, 16
-#: Encoded pieces that a task remembers at most.
-REMEMBERED = 400_000
+#: Bytes of text that are encoded at once, about.
+SLICE_BYTES = 8 << 20
+#: Encoded pieces that a task remembers, about.
+REMEMBERED = 800_000
 
 
 class Grammar(NamedTuple):
@@ -127,14 +131,15 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     @staticmethod
-    def pieces(text: str) -> list[str]:
+    def spaced(text: str) -> str:
+        """The text with a space wherever it may be cut."""
         text = text.replace("\n", " ")
         if plain := text.isascii():
             text = text.lower()
         # A full stop or comma after a letter or digit and before a space is a token of its own.
         if (plain or all(c.isascii() or c.isalnum() for c in set(text))) and b".. " not in text.encode().translate(_SYMBOLS):
             text = text.replace(", ", " , ").replace(". ", " . ")
-        return text.split(" ")
+        return text
 
     def learn(self, new: list[str]) -> None:
         words = [x for x in new if x.isascii() and x.isalpha() and x.islower()]
@@ -154,16 +159,20 @@ class Encoder:
         """The ids of each text and the end id."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        pieces = [self.pieces(text) for text in texts]
-        found = [list(map(self.known.get, p)) for p in pieces]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
-        self.learn(list(dict.fromkeys(p[i] for p, gap in zip(pieces, gaps, strict=True) for i in gap)))
-        end = np.uint32(END).tobytes()
-        for p, f, gap in zip(pieces, found, gaps, strict=True):
-            for i in gap:
-                f[i] = self.known[p[i]]
-            f.append(end)
-        return [np.frombuffer(b"".join(f), np.uint32) for f in found]
+        cut = pc.split_pattern(pa.array(map(self.spaced, texts), pa.large_string()), " ")
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        self.learn([x for x in distinct if x not in self.known])
+        packed = [self.known[x] for x in distinct]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        # Each piece's ids are copied from its place among the distinct ones.
+        own = pieces.indices.to_numpy()
+        n = sizes[own]
+        ends = np.append(0, np.cumsum(n))
+        shift = (np.cumsum(sizes) - sizes)[own] - ends[:-1]
+        ids = np.frombuffer(b"".join(packed), np.uint32)[np.repeat(shift, n) + np.arange(ends[-1])]
+        last = ends[cut.offsets.to_numpy()[1:]]
+        return np.split(np.insert(ids, last, END), (last + np.arange(1, len(last) + 1))[:-1]) if texts else []
 
 
 @lru_cache(maxsize=1)
@@ -197,15 +206,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
             row = (part, before, sum(map(len, ids)), list(keys), base, *(a.tobytes() for a in arrays))
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS)
 
-        for whole in batches:
-            for batch in (whole.slice(i, 250) for i in range(0, whole.num_rows, 250)):
-                keys += batch.column("doc_id").to_pylist()
-                ids += encoder.encode([text.as_py() or "" for text in batch.column("text")])
-                if (held := sum(map(len, ids))) >= BLOCK_IDS:
-                    yield block()
-                    before += held
-                    keys.clear()
-                    ids.clear()
+        held = 0
+        for batch in batches:
+            bytes_before = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(bytes_before // SLICE_BYTES)) + 1
+            for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                some = batch.slice(a, b - a)
+                for key, found in zip(some.column("doc_id").to_pylist(), encoder.encode([text or "" for text in some.column("text").to_pylist()]), strict=True):
+                    keys.append(key)
+                    ids.append(found)
+                    held += len(found)
+                    if held >= BLOCK_IDS:
+                        yield block()
+                        before, held = before + held, 0
+                        keys.clear()
+                        ids.clear()
         if ids:
             yield block()
 
