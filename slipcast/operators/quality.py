@@ -136,28 +136,18 @@ def samples_with_known_runs(runs: DataFrame, samples: DataFrame, on_unknown: str
     return samples.join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
-def label_cycle_summary(samples: DataFrame) -> DataFrame:
-    """Failure cycles of each run: maximal stretches of labelled clean samples whose label never rises.
+def _in_cycles(rows: DataFrame) -> DataFrame:
+    """Labelled samples (run_id, blk, sample_no, label and any others) without repeats, with ``cycle``.
 
     A cycle starts at a run's first labelled sample and wherever the label exceeds the previous
     labelled sample's. Starts are found with a lag inside each block, the block's first row is
     compared with the previous block's last label, and cycle numbers are a running count of
     starts: per block in the small block table, per row inside the block.
     """
-    clean = (
-        _keyed(samples)
-        .where(is_finite(F.col("acoustic_data")) & F.col("time_to_failure").isNotNull())
-        .select("run_id", "sample_no", F.col("time_to_failure").alias("label"), _block().alias("blk"))
-        .where(F.col("blk").isNotNull())
-        .repartition("run_id", "blk")
-    )
-    clean = clean.groupBy("run_id", "blk", "sample_no").agg(F.first("label").alias("label"))
+    clean = rows.where(F.col("blk").isNotNull()).repartition("run_id", "blk").dropDuplicates(["run_id", "blk", "sample_no"])
     w = Window.partitionBy("run_id", "blk").orderBy("sample_no")
     flagged = clean.select(
-        "run_id",
-        "blk",
-        "sample_no",
-        "label",
+        "*",
         (F.row_number().over(w) == 1).alias("_first"),
         (F.col("label") > F.lag("label").over(w)).alias("_rise"),
     )
@@ -178,10 +168,24 @@ def label_cycle_summary(samples: DataFrame) -> DataFrame:
         "first_starts",
         F.coalesce(F.sum(starts).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
     )
-    rows = flagged.join(blocks, ["run_id", "blk"], "inner")
+    placed = flagged.join(blocks, ["run_id", "blk"], "inner")
     start_here = F.when(F.col("_first"), F.col("first_starts")).otherwise(F.coalesce(F.col("_rise"), F.lit(False)))
     running = F.sum(start_here.cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cycles = rows.select("run_id", "sample_no", "label", (F.col("offset") + running - 1).alias("cycle"))
+    return placed.select(*rows.columns, (F.col("offset") + running - 1).alias("cycle"))
+
+
+def _labelled(samples: DataFrame, known: F.Column, *others: F.Column) -> DataFrame:
+    """Clean samples whose label is ``known``, with their block."""
+    return (
+        _keyed(samples)
+        .where(is_finite(F.col("acoustic_data")) & known)
+        .select("run_id", "sample_no", F.col("time_to_failure").alias("label"), _block().alias("blk"), *others)
+    )
+
+
+def label_cycle_summary(samples: DataFrame) -> DataFrame:
+    """Failure cycles of each run: maximal stretches of labelled clean samples whose label never rises."""
+    cycles = _in_cycles(_labelled(samples, F.col("time_to_failure").isNotNull()))
     return cycles.groupBy("run_id", "cycle").agg(
         F.min("sample_no").alias("first_sample_no"),
         F.max("sample_no").alias("last_sample_no"),
@@ -190,3 +194,33 @@ def label_cycle_summary(samples: DataFrame) -> DataFrame:
         F.min("label").alias("min_label"),
     ).select("run_id", F.col("cycle").cast("bigint"), "first_sample_no", "last_sample_no", "samples", "max_label", "min_label")
 
+
+def failure_precursor_profile(samples: DataFrame, parts: int = 10) -> DataFrame:
+    """Acoustic activity in each of ``parts`` equal parts of the failure cycles, from their start to the failure.
+
+    One row per part with samples: part, cycles, samples, mean_abs, rms, max_abs. A sample's place in
+    its cycle is its rank inside the block plus the cycle's samples in earlier blocks, so a cycle of
+    any length is spread over many tasks.
+    """
+    if parts < 1:
+        raise ValueError("parts must be a positive integer")
+    label = F.col("time_to_failure")
+    rows = _in_cycles(_labelled(samples, label.isNotNull() & ~F.isnan(label.cast("double")), F.abs(F.col("acoustic_data").cast("double")).alias("x")))
+    keys = ["run_id", "blk", "cycle"]
+    whole = Window.partitionBy("run_id", "cycle")
+    earlier = whole.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
+        *keys, F.sum("n").over(whole).alias("m"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("sample_no")) - 1
+    placed = rows.withColumn("rank", rank).join(pieces, keys).withColumn("part", F.expr(f"{int(parts)}L * (before + rank) div m"))
+    each = placed.groupBy("part", "run_id", "cycle").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), F.sum(F.col("x") * F.col("x")).alias("squares"), F.max("x").alias("peak")
+    )
+    sums = each.groupBy("part").agg(
+        F.count(F.lit(1)).alias("cycles"), F.sum("n").alias("samples"), F.max("peak").alias("max_abs"),
+        (F.sum("total") / F.sum("n")).alias("mean"), F.sqrt(F.sum("squares") / F.sum("n")).alias("root"),
+    )
+    # Rounding must not put the mean above the root mean square, nor either above the maximum.
+    mean = F.least("mean", "max_abs")
+    return sums.select("part", "cycles", "samples", mean.alias("mean_abs"), F.least(F.greatest("root", mean), F.col("max_abs")).alias("rms"), "max_abs")

@@ -155,6 +155,11 @@ def label_cycle_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_cycle_summary(_samples(spark, folder))
 
 
+def failure_precursor_profile(spark: SparkSession, folder: str, parts: int = 10) -> DataFrame:
+    """How acoustic activity changes from the start of a failure cycle to the failure, over all cycles."""
+    return quality.failure_precursor_profile(_samples(spark, folder), parts)
+
+
 def approx_segment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched percentiles 10..90 per segment, within 0.1% of n in rank."""
     return approx.approx_segment_percentiles(segments.clean_segmented(_samples(spark, folder), SIZE), KEYS)

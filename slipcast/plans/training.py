@@ -15,10 +15,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipcast.functions.columns import is_finite
 from slipcast.functions.registry import FEATURE_NAMES
 from slipcast.ml import boosting, folds, metrics
 from slipcast.ml.boosting import BoostParams
-from slipcast.operators import probes, segments
+from slipcast.operators import probes, screening, segments
 from slipcast.plans import signal
 from slipcast.session import fresh_dir
 from slipcast.sources import csv_files
@@ -27,6 +28,8 @@ from slipcast.sources.tables import read_table
 KEYS = ["run_id", "seg"]
 # The tuning grid: (tree depth, tree count) in the order that breaks ties.
 GRID = [(3, 100), (3, 200), (6, 100), (6, 200)]
+#: A small model for forecasts and for runs it has not seen.
+SMALL_MODEL = BoostParams(max_trees=100, max_depth=3)
 ENSEMBLE_FOLDS = 5
 GRID_FOLDS = 2
 
@@ -273,3 +276,58 @@ def truncated_tree_predictions(spark: SparkSession, folder: str, model_path: str
     return manifest.join(scored, "seg_name", "inner").orderBy("ordinal").select(
         "seg_name", F.lit(int(trees)).cast("bigint").alias("trees"), "prediction"
     )
+
+
+def feature_screening_job(spark: SparkSession, folder: str, size: int = signal.SIZE) -> DataFrame:
+    """Per feature: how closely it follows the target, and how far its values shift from training to probe segments."""
+    ws = prepare(spark, folder, with_probe=True, purpose="feature_screening", probe_size=size, size=size)
+    return screening.screen_features(ws.training, ws.probe, FEATURE_NAMES)
+
+
+def next_failure_forecast_job(spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = SMALL_MODEL) -> DataFrame:
+    """run_id, station, signal_seconds, seconds_to_failure, failure_at of every run whose newest segment has no label yet.
+
+    A run that ``runs`` does not list, or lists without a usable sample rate, has no point in time.
+    """
+    root = fresh_dir(spark, "next_failure")
+    signal.segment_feature_job(spark, folder, size).write.parquet(root)
+    features = spark.read.parquet(root)
+    known = features.where(F.col("target").isNotNull() & ~F.isnan("target"))
+    if known.isEmpty():
+        raise ValueError("no segment has a target to learn from")
+    model = boosting.fit_fixed(known, FEATURE_NAMES, "target", params, params.max_trees)
+
+    clean = read_table(spark, folder, "acoustic_samples").where(is_finite(F.col("acoustic_data")))
+    newest = clean.groupBy("run_id").agg(F.max("sample_no").alias("last"), F.max_by("time_to_failure", "sample_no").alias("label"))
+    open_runs = newest.where(F.col("label").isNull()).select("run_id", "last", F.floor(F.col("last") / F.lit(size)).cast("bigint").alias("seg"))
+    forecast = model.transform(features.join(open_runs, KEYS)).select("run_id", "last", F.col("prediction").alias("seconds_to_failure"))
+
+    rate = F.col("sample_rate_hz").cast("double")
+    seconds = F.when(is_finite(rate) & (rate > 0), F.col("last") / rate)
+    later = ((F.col("signal_seconds") + F.col("seconds_to_failure")) * 1e6).try_cast("bigint")
+    at = F.timestamp_micros(F.try_add(F.unix_micros(F.col("started_at").cast("timestamp")), later))
+    timed = forecast.join(read_table(spark, folder, "runs"), "run_id", "left").withColumn("signal_seconds", seconds)
+    return timed.select("run_id", "station", "signal_seconds", "seconds_to_failure", at.alias("failure_at"))
+
+
+def unseen_run_validation_job(
+    spark: SparkSession, folder: str, size: int = signal.SIZE, k: int = 2, seed: int = 42, params: BoostParams = SMALL_MODEL
+) -> DataFrame:
+    """run_id, fold, segments, mae, baseline_mae: errors on runs that the model has not seen, and one pooled row without run_id.
+
+    All segments of a run share a fold, so no neighbour of a predicted segment is learned from.
+    """
+    ws = prepare(spark, folder, purpose="unseen_runs", size=size)
+    folds.kfold_assignment(ws.training.select("run_id").distinct(), ["run_id"], k, seed, "run").write.parquet(f"{ws.root}/folds")
+    rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), "run_id")
+    for f in range(k):
+        seen = rows.where(F.col("fold") != f)
+        model = boosting.fit_fixed(seen, FEATURE_NAMES, "target", params, params.max_trees)
+        constant = seen.agg(F.avg("target")).first()[0]
+        held = model.transform(rows.where(F.col("fold") == f))
+        errors = [F.abs(F.col("target") - p).alias(name) for name, p in (("error", F.col("prediction")), ("baseline", F.lit(constant)))]
+        held.select("run_id", "fold", *errors).write.mode("append").parquet(f"{ws.root}/errors")
+    errors = spark.read.parquet(f"{ws.root}/errors")
+    figures = [F.count(F.lit(1)).alias("segments"), F.avg("error").alias("mae"), F.avg("baseline").alias("baseline_mae")]
+    pooled = errors.agg(*figures).select(F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("bigint").alias("fold"), "*")
+    return errors.groupBy("run_id", "fold").agg(*figures).unionByName(pooled)
