@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
 from zlib import crc32
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: Id that ends each document.
 END = 2
@@ -66,12 +66,15 @@ def repair(ids: np.ndarray, starts: np.ndarray, base: int, rounds: int = ROUNDS)
             break
         chosen = ordered[first[often]]
         left, right = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
-        opening, closing = np.zeros(after, bool), np.zeros(after, bool)
-        opening[left], closing[right] = True, True
-        hit = np.flatnonzero(opening[symbols[:-1]] & closing[symbols[1:]] & inside)
-        rule = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
-        same = chosen[rule] == pairs[hit]
-        hit, rule = hit[same], rule[same]
+        # A small table by left and right symbol tells which new symbol, if any, stands for a pair.
+        (lefts, row), (rights, column) = (np.unique(side, return_inverse=True) for side in (left, right))
+        row_of, column_of, width = np.zeros(after, np.int32), np.zeros(after, np.int32), len(rights) + 1
+        row_of[lefts], column_of[rights] = np.arange(1, len(lefts) + 1) * width, np.arange(1, width)
+        table = np.full((len(lefts) + 1) * width, -1, np.min_scalar_type(-len(chosen)))
+        table[(row + 1) * width + column + 1] = np.arange(len(chosen))
+        rule = table[row_of[symbols[:-1]] + column_of[symbols[1:]]]
+        hit = np.flatnonzero((rule >= 0) & inside)
+        rule = rule[hit].astype(np.uint32)
         # Of hits that overlap in a chain, the first, third, fifth, ... are replaced.
         opens = np.append(True, np.diff(hit) > 1)
         odd = (np.arange(len(hit)) - np.maximum.accumulate(np.where(opens, np.arange(len(hit)), 0))) % 2 == 0
@@ -125,9 +128,9 @@ class Encoder:
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        # For lower-case ASCII words the tokenizer's other steps change nothing.
+        # For lower-case Latin words the tokenizer's other steps change nothing.
         self.plain = Tokenizer.from_buffer(definition)
-        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        self.plain.normalizer, self.plain.pre_tokenizer = None, Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -142,11 +145,14 @@ class Encoder:
         return text
 
     def learn(self, new: list[str]) -> None:
-        words = [x for x in new if x.isascii() and x.isalpha() and x.islower()]
+        lower = [x.lower() for x in new]
+        latin = [x.isalpha() and x.islower() and (x.isascii() or max(x) < "\u0250") for x in lower]
+        words, lowered = list(compress(new, latin)), list(compress(lower, latin))
         for i in range(0, len(words), 1000):
-            found = self.plain.encode(" ".join(some := words[i : i + 1000]), add_special_tokens=False)
+            found = self.plain.encode(" ".join(lowered[i : i + 1000]), add_special_tokens=False)
+            some = words[i : i + 1000]
             self._keep(some, found.ids, np.array(found.word_ids, np.int64), np.arange(len(some) + 1))
-        words = [x for x in new if not (x.isascii() and x.isalpha() and x.islower())]
+        words = [x for x, plain in zip(new, latin, strict=True) if not plain]
         for i in range(0, len(words), 500):
             found = self.tokenizer.encode(" ".join(some := words[i : i + 500]), add_special_tokens=False)
             self._keep(some, found.ids, np.array([at for at, _ in found.offsets], np.int64), np.cumsum([0, *(len(x) + 1 for x in some)]))
