@@ -168,8 +168,11 @@ class Encoder:
         cut = pc.split_pattern(pa.array(map(self.spaced, texts), pa.large_string()), " ")
         pieces = cut.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        self.learn([x for x in distinct if x not in self.known])
-        packed = [self.known[x] for x in distinct]
+        packed = list(map(self.known.get, distinct))
+        gaps = [i for i, ids in enumerate(packed) if ids is None]
+        self.learn([distinct[i] for i in gaps])
+        for i in gaps:
+            packed[i] = self.known[distinct[i]]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         # Each piece's ids are copied from its place among the distinct ones.
         own = pieces.indices.to_numpy()
