@@ -105,6 +105,15 @@ def test_quality_on_held_out_labels(spark, data_root):
         assert sum(right) >= 0.97 * len(right)
 
 
+def test_distinct_words_are_counted_in_the_whole_text():
+    fresh = [f"w{i}" for i in range(4500)]
+    # Made up for the test: a text that repeats one passage after its first 1,000 words.
+    recycled = fresh[:1000] + fresh[:50] * 70
+    share = {name: quality.features(" ".join(words).encode())[4] for name, words in {"fresh": fresh, "start": fresh[:1000], "recycled": recycled, "none": []}.items()}
+    assert share["fresh"] == share["start"] == 1 and share["none"] == 0
+    assert abs(share["recycled"] - (1 + 4 * 0.05) / 5) < 1e-9
+
+
 def test_quality_without_labels_or_texts(spark):
     docs, labels = documents(spark, odd_texts()), spark.createDataFrame([], "doc_id long, quality int")
     ranking = quality.fit_ranking(docs, labels)
