@@ -23,7 +23,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^>"'])*+)(?:>|\Z)""",
     re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
@@ -46,6 +46,7 @@ BOILERPLATE_NAMES = {
     "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor",
     "sponsored", "subscribe", "subscription", "teaser", "toolbar", "warning", "widget",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT_NAMES = {"article", "main", "content", "story", "post", "entry"}
 #: Share of the page's best score that a path needs to count as content.
 THRESHOLD = 0.25
@@ -65,12 +66,32 @@ class Element(NamedTuple):
     label: str
     skipped: bool
     content: bool
+    marked: bool  # as content, but for pages whose html or body element alone is marked
+
+
+def _parts(names: list[str]) -> set[str]:
+    """The words that class names, ids or roles consist of."""
+    return {p.lower() for n in names for p in re.split(r"[-_:]+|(?<=[a-z])(?=[A-Z])", n)}
+
+
+def _is_boilerplate(name: str, names: list[str], ids: list[str], marked: bool) -> bool:
+    """Whether its class names, roles or ids tell that an element is no content.
+
+    Ids of headings, and all ids inside marked content, name topics ("related-work"), so they do not
+    count. Inside marked content a part of a class name may tell how the text looks or behaves
+    ("share-enabled"), so only whole names count.
+    """
+    if name in ("html", "body", "article", "main"):
+        return False
+    if marked:
+        return any(n.lower() in BOILERPLATE_NAMES for n in names)
+    return bool(_parts(names if name in HEADINGS else names + ids) & BOILERPLATE_NAMES)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks outside boilerplate elements, with entities decoded and white space joined."""
     blocks: list[Block] = []
-    stack = [Element("", "", False, False)]
+    stack = [Element("", "", False, False, False)]
     pieces: list[str] = []
     linked, in_link = 0, False
 
@@ -119,14 +140,19 @@ def text_blocks(html: str) -> list[Block]:
             elif name == "hr":
                 flush()
             continue
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3])).split() if tag[3] else []
-        parts = {p for n in names for p in re.split(r"[-_:]+|(?<=[a-z])(?=[A-Z])", n)}
-        parts = {p.lower() for p in parts}
+        names, ids = [], []
+        for kind, a, b, c in _NAMES.findall(tag[3]) if tag[3] else []:
+            (ids if kind.lower() == "id" else names).extend((a or b or c).split())
+        parts = _parts(names + ids)
         content = stack[-1].content or name in ("article", "main") or bool(parts & CONTENT_NAMES)
+        # "post-comments" or "main-menu" marks no content.
+        marked = stack[-1].marked or name in ("article", "main") or (
+            name not in ("html", "body") and any((own := _parts([n])) & CONTENT_NAMES and not own & BOILERPLATE_NAMES for n in names + ids)
+        )
         skipped = (
             stack[-1].skipped
             or name in BOILERPLATE_TAGS
-            or (name not in ("html", "body", "article", "main") and bool(parts & BOILERPLATE_NAMES))
+            or _is_boilerplate(name, names, ids, marked)
             or ((name == "header" or "header" in parts) and not content)
             or bool(tag[3] and _HIDDEN.search(tag[3]))
         )
@@ -141,7 +167,7 @@ def text_blocks(html: str) -> list[Block]:
                 close(ENDS[name])
         if tag[3].endswith("/") and name not in INLINE and name in ("path", "rect", "use"):
             continue
-        stack.append(Element(name, ".".join([name, *sorted(names)]), skipped, content))
+        stack.append(Element(name, ".".join([name, *sorted(names + ids)]), skipped, content, marked))
     flush()
     return blocks
 

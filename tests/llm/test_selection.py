@@ -20,6 +20,17 @@ def test_main_text_of_articles():
         assert main_text.main_text(PAGE.format(article=article)) == text
 
 
+def test_main_text_keeps_sections_whose_names_contain_boilerplate_words():
+    sections = '<h2 id="search-methods">Search</h2><p>One, two.</p><section id="related-work"><h2>Related</h2><p>Three, four.</p></section><section id="discussion"><p class="share-enabled">Five.</p></section>'
+    text = "Search One, two. Related Three, four. Five."
+    dropped = '<div class="comments">A reader says, at length, this.</div><div class="share">Send it</div>'
+    for start, end in (("<article>", "</article>"), ('<div class="story-text share-enabled">', "</div>"), ("<main>", "</main>")):
+        assert main_text.main_text(PAGE.format(article=start + sections + dropped + end)) == text
+    outside = '<div class="post-comments"><p>A reader says, at length, this.</p></div><div id="main-menu">Home</div>'
+    assert main_text.main_text(f'<body class="single-post"><article>{sections}</article>{outside}</body>') == text
+    assert main_text.main_text('<body><h2 id="search-methods">Search</h2><p>One, two.</p></body>') == "Search One, two."
+
+
 def test_main_text_of_odd_pages(spark):
     cases = {None: "", "": "", "plain words": "plain words", "<p>cut <a href='x": "cut", "<script>never closed <p>x</p>": "", "<nav>only menu</nav>": "", "a<!-- b": "a", "<p>x &am": "x &am"}
     pages = spark.createDataFrame([(i, "u", h, "clash") for i, h in enumerate(cases)], "page_id long, url string, html string, text string")
