@@ -57,7 +57,7 @@ KERNEL = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
-    linked: int  # characters inside links
+    linked: int  # characters inside links; 0 in marked content, where headings and references may be links throughout
     content: bool  # inside an element marked as article or main content
 
 
@@ -115,7 +115,7 @@ def text_blocks(html: str) -> list[Block]:
         end = tag.start() if tag else len(html)
         if end > at and not stack[-1].skipped:
             pieces.append(unescape(html[at:end]))
-            linked += (end - at) * in_link
+            linked += (end - at) * (in_link and not stack[-1].marked)
         if not tag:
             break
         at = tag.end()

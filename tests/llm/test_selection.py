@@ -31,6 +31,18 @@ def test_main_text_keeps_sections_whose_names_contain_boilerplate_words():
     assert main_text.main_text('<body><h2 id="search-methods">Search</h2><p>One, two.</p></body>') == "Search One, two."
 
 
+def test_main_text_keeps_linked_headings_and_references():
+    references = "".join(f"<li><a href=/{i}>Author {i}, A long title of a work, and its journal.</a></li>" for i in range(4))
+    article = f'<h2><a href="#a">First part</a></h2><p>One, two, three.</p><ul>{references}</ul><div class="sources"><ol>{references}</ol></div>'
+    listed = " ".join(f"Author {i}, A long title of a work, and its journal." for i in range(4))
+    for start, end in (("<article>", "</article>"), ('<div class="story">', "</div>"), ('<main><div class="text">', "</div></main>")):
+        assert main_text.main_text(PAGE.format(article=start + article + end)) == f"First part One, two, three. {listed} {listed}"
+    apart = f'<article><div class="text"><p>One, two, three.</p></div><div class="sources"><ol>{references}</ol></div></article>'
+    assert main_text.main_text(PAGE.format(article=apart)) == f"One, two, three. {listed}"
+    menu = '<div><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul><p>One, two, three, and more text.</p></div>'
+    assert main_text.main_text(f"<body>{menu}</body>") == "One, two, three, and more text."
+
+
 def test_main_text_of_odd_pages(spark):
     cases = {None: "", "": "", "plain words": "plain words", "<p>cut <a href='x": "cut", "<script>never closed <p>x</p>": "", "<nav>only menu</nav>": "", "a<!-- b": "a", "<p>x &am": "x &am"}
     pages = spark.createDataFrame([(i, "u", h, "clash") for i, h in enumerate(cases)], "page_id long, url string, html string, text string")
