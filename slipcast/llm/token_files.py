@@ -131,14 +131,16 @@ class Encoder:
         # For lower-case Latin words the tokenizer's other steps change nothing.
         self.plain = Tokenizer.from_buffer(definition)
         self.plain.normalizer, self.plain.pre_tokenizer = None, Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def spaced(text: str) -> str:
+    def spaced(self, text: str) -> str:
         """The text with a space wherever it may be cut."""
         text = text.replace("\n", " ")
+        # Special tokens are matched before the tokenizer ignores case, so other spellings of them must stay as they are.
         if plain := text.isascii():
-            text = text.lower()
+            lower = text.lower()
+            text = text if any(token in lower for token in self.special) else lower
         # A full stop or comma after a letter or digit and before a space is a token of its own.
         if (plain or all(c.isascii() or c.isalnum() for c in set(text))) and b".. " not in text.encode().translate(_SYMBOLS):
             text = text.replace(", ", " , ").replace(". ", " . ")

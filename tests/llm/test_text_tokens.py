@@ -38,7 +38,7 @@ def test_byte_token_report_round_trip(spark, scratch):
 
 
 def test_token_files_hold_the_library_ids_in_document_order(spark, scratch):
-    texts = [(100 - i, t) for i, t in enumerate([*odd_texts(), "Stop!, go., and_, (so). <|endoftext|> ΣΑΣ İ é", "It's 3.5, isn't it?\r\nNo.\t"])]
+    texts = [(100 - i, t) for i, t in enumerate([*odd_texts(), "Stop!, go., and_, (so). <|endoftext|> ΣΑΣ İ é", "It's 3.5, isn't it?\r\nNo.\t", "A <|ENDOFTEXT|> b<|EndOfText|>, c <|endoftext|> D. <|StartOfText|>"])]
     documents(spark, texts).repartition(5).write.parquet(f"{scratch}/documents.parquet")
     plain = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
     rows = {r.doc_id: r for r in queries.token_file_index(spark, scratch).collect()}
