@@ -178,7 +178,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, n: int = 20, visited: flo
                 q, rows = _matrix(part.column("v"), size), []
                 for i, row in enumerate(q):
                     visits: dict[int, list[int]] = {}
-                    for cell in visit(grid, counts, row, visited * counts.sum()):
+                    # The query may be one of the entries, so n others need one more.
+                    for cell in visit(grid, counts, row, max(visited * counts.sum(), n + 1)):
                         for b in range(first[cell], first[cell] + splits[cell]):
                             visits.setdefault(int(b), []).append(cell)
                     rows += [(b, i, cells) for b, cells in visits.items()]

@@ -168,6 +168,15 @@ def test_vector_search_recall(spark, data_root):
     assert np.mean([len(found[q] & {i for i, _ in near}) / 20 for q, near in right.items()]) >= 0.9
 
 
+def test_vector_search_of_small_tables_finds_all_it_can(spark):
+    r = np.random.default_rng(5)
+    for size in (12, 25):
+        rows = [(i, r.normal(size=6).tolist()) for i in range(size)]
+        vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = Counter(x.query_id for x in vector_search.nearest_vectors(vectors, "id >= 0", 20).collect())
+        assert found == {i: min(20, size - 1) for i in range(size)}
+
+
 def test_vector_search_of_odd_rows_is_exact_when_all_cells_are_visited(spark):
     r = np.random.default_rng(3)
     rows = [(i, r.normal(size=6).round(1).tolist()) for i in range(1, 200)] + [(i, [1.0, 2.0, 0.0, 0.0, -1.0, 3.0]) for i in range(200, 260)]
