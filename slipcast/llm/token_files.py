@@ -1,8 +1,8 @@
 """Token ids of a corpus in grammar-compressed files with random access.
 
 Documents are range-partitioned and sorted by id, encoded, and gathered into blocks. Within a block
-the most frequent pairs of neighbouring symbols are replaced by new symbols, again and again
-(Re-Pair). The block stores the rules, each symbol's expansion length and where each document
+the most frequent pairs of neighbouring symbols are replaced by new symbols, again and again until
+none is frequent (Re-Pair). The block stores the rules, each symbol's expansion length and where each document
 starts, so one document, or one token range of it, is decoded without the rest.
 
 The files are Parquet tables with one row for each block, so they can lie in any store.
@@ -30,8 +30,8 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 END = 2
 #: Ids of a block, about; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
-#: Rounds of pair replacement, new symbols of a round at most, and the fewest places a pair must have.
-ROUNDS, NEW_SYMBOLS, MIN_PLACES = 4, 2048, 16
+#: New symbols of a round of pair replacement at most, and the fewest places a pair must have.
+NEW_SYMBOLS, MIN_PLACES = 2048, 16
 #: Bytes of text that are encoded at once, about.
 SLICE_BYTES = 8 << 20
 #: Encoded pieces that a task remembers, about.
@@ -46,21 +46,24 @@ class Grammar(NamedTuple):
     starts: np.ndarray  # where each document's symbols start, and the end of the last
 
 
-def repair(ids: np.ndarray, starts: np.ndarray, base: int, rounds: int = ROUNDS) -> Grammar:
-    """Compresses the ids of several documents; ``starts`` has their first places and the total. Pairs never span documents."""
+def repair(ids: np.ndarray, starts: np.ndarray, base: int, rounds: int | None = None) -> Grammar:
+    """Compresses the ids of several documents; ``starts`` has their first places and the total. Pairs never span documents.
+
+    Without ``rounds``, it ends when no pair has ``MIN_PLACES`` places.
+    """
     symbols, starts = ids.astype(np.uint32), starts.astype(np.int64)
-    rules, lengths, after = [], [], base
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    rules, lengths, after, newest = [], [], base, 0
+    while len(symbols) > 1 and (rounds is None or len(rules) < rounds):
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         inside = np.ones(len(pairs), bool)
         inside[starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(symbols))] - 1] = False
-        ordered = np.sort(pairs[inside])
+        # Once all frequent pairs of a round are replaced, only pairs with one of its new symbols can be frequent.
+        fresh = symbols >= newest
+        ordered = np.sort(pairs[inside & (fresh[:-1] | fresh[1:])])
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
         counts = np.diff(np.append(first, len(ordered)))
         often = np.flatnonzero(counts >= MIN_PLACES)
-        if len(often) > NEW_SYMBOLS:
+        if capped := len(often) > NEW_SYMBOLS:
             often = np.sort(often[np.argpartition(-counts[often], NEW_SYMBOLS)[:NEW_SYMBOLS]])
         if not len(often):
             break
@@ -85,6 +88,7 @@ def repair(ids: np.ndarray, starts: np.ndarray, base: int, rounds: int = ROUNDS)
         symbols[hit] = after + rule
         rules.append(np.stack([left, right], 1))
         lengths.append(new_lengths)
+        newest = newest if capped else after
         after += len(chosen)
         stays = np.ones(len(symbols), bool)
         stays[hit + 1] = False

@@ -1,6 +1,8 @@
 import os
 import zlib
+from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -62,6 +64,16 @@ def test_grammar_expands_whole_documents_and_ranges():
                 assert token_files.token_range(g, i, a, b).tolist() == d[a:b].tolist()
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    copy = np.random.default_rng(1).permutation(900).astype(np.uint32)
+    docs = [copy] * 400 + [np.arange(50, dtype=np.uint32)]
+    g = token_files.repair(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), 900)
+    inside = [pair for a, b in zip(g.starts, g.starts[1:], strict=False) for pair in pairwise(g.symbols[a:b].tolist())]
+    assert max(Counter(inside).values()) < token_files.MIN_PLACES
+    assert len(g.symbols) == 400 + 50 and g.lengths.max() == 900
+    assert token_files.expand(g, 0, len(docs)).tolist() == np.concatenate(docs).tolist()
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     path = queries.tokenizer_path(queries.BYTE_RANKS)
