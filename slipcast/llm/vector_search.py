@@ -5,7 +5,8 @@ centroid pairs. A query visits cells in the order of their summed distance, take
 grows from the nearest pair, until they hold enough vectors; those are then ranked by their exact
 inner products. Equal vectors are one entry of the index with their smallest ids. Small cells share a
 block and crowded ones are split, so neither a frequent vector nor a crowded cell lands in one task,
-and a query returns one short list from each block it visits.
+and a query returns one short list from each block it visits. Many queries are dealt into chunks, each
+with its own copy of the blocks.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from slipcast.session import fresh_dir
 FIT_ROWS, CENTROIDS = 20_000, 16
 #: Share of all entries that a query's cells hold at least. Vectors without clusters need a large one.
 VISITED = 0.65
-#: Entries of a block, about.
-BLOCK = 8192
+#: Entries of a block, and queries that one task compares with them, about.
+BLOCK, QUERIES = 8192, 32_768
 
 
 class Grid(NamedTuple):
@@ -187,9 +188,12 @@ def nearest_vectors(vectors: DataFrame, is_query: str, n: int = 20, visited: flo
                 packed = pa.array([row.tobytes() for row in q], pa.binary()).take(own)
                 yield pa.RecordBatch.from_arrays([pa.array([b for b, *_ in rows], pa.int64()), part.column("id").take(own), packed, pa.array([c for *_, c in rows], pa.list_(pa.int32()))], ["block", "id", "v", "cells"])
 
-    queries = known.where(is_query).dropDuplicates(["id"]).mapInArrow(spread, "block long, id long, v binary, cells array<int>")
-    placed = entries.withColumn("block", block)
-    found = queries.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(search_blocks(n, len(counts)), "query_id long, ids array<long>, scores array<double>")
+    asked = known.where(is_query)
+    chunks = max(1, -(-asked.count() // QUERIES))
+    queries = asked.dropDuplicates(["id"]).mapInArrow(spread, "block long, id long, v binary, cells array<int>")
+    queries = queries.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+    placed = entries.withColumn("block", block).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    found = queries.groupBy("block", "chunk").cogroup(placed.groupBy("block", "chunk")).applyInArrow(search_blocks(n, len(counts)), "query_id long, ids array<long>, scores array<double>")
     each = found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("hit")).select("query_id", F.col("hit.ids").alias("vec_id"), F.col("hit.scores").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return each.withColumn("rank", rank).where(F.col("rank") <= n).select("query_id", "rank", "vec_id", "score")

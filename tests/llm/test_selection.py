@@ -177,6 +177,30 @@ def test_vector_search_of_small_tables_finds_all_it_can(spark):
         assert found == {i: min(20, size - 1) for i in range(size)}
 
 
+def test_vector_search_splits_the_queries_of_a_block(spark, monkeypatch):
+    r = np.random.default_rng(6)
+    rows = [(i, r.normal(size=6).tolist()) for i in range(200)]
+    search = vector_search.search_blocks
+
+    def bounded(n, n_cells):
+        run = search(n, n_cells)
+
+        def checked(queries, entries):
+            assert queries.num_rows <= 50
+            return run(queries, entries)
+
+        return checked
+
+    monkeypatch.setattr(vector_search, "search_blocks", bounded)
+    monkeypatch.setattr(vector_search, "QUERIES", 25)
+    found = defaultdict(list)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for x in vector_search.nearest_vectors(vectors, "id >= 0", 5, visited=1.0).orderBy("query_id", "rank").collect():
+        found[x.query_id].append(x.vec_id)
+    assert len(found) == 200
+    assert all(found[q] == [i for i, _ in near] for q, near in brute_neighbours(rows, 5).items())
+
+
 def test_vector_search_of_odd_rows_is_exact_when_all_cells_are_visited(spark):
     r = np.random.default_rng(3)
     rows = [(i, r.normal(size=6).round(1).tolist()) for i in range(1, 200)] + [(i, [1.0, 2.0, 0.0, 0.0, -1.0, 3.0]) for i in range(200, 260)]
