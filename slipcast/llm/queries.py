@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipcast.llm import byte_bpe, decontamination, licenses, line_dedup, main_text, quality, sharding, shingle_join, token_files, vector_search
+from slipcast.llm import (
+    byte_bpe, conversation_trie, decontamination, licenses, line_dedup, main_text, quality, sharding, shingle_join, token_files, vector_search, warc, word_runs,
+)
 from slipcast.session import fresh_dir
 
 #: Shards of the training set.
@@ -84,3 +86,36 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     hits = decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every web page to WARC archives, equal pages once, and lists the records from the archives' headers."""
+    path = f"{fresh_dir(spark, 'warc')}/pages"
+    pages = _table(spark, folder, "pages")
+    warc.archive_pages(pages, path)
+    kind = pages.schema["page_id"].dataType
+    records = warc.read_archives(spark, path, ["record_id", "record_type", "payload_digest", "refers_to", "payload_bytes"])
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        warc.page_of(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", warc.page_of(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share or have alone, with what reading it once would save."""
+    trie = conversation_trie.build_trie(turns, conversations)
+    nodes = trie.nodes.join(conversation_trie.end_digests(trie.ends), "node", "left")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"), ends)
+
+
+def repeated_run_report(docs: DataFrame) -> DataFrame:
+    """The stretches of every document that repeat the same words: their number, the longest, and digests of all of them and of what is left."""
+    order = F.transform("runs", lambda r: F.struct((-r.length).alias("shorter"), r.start.alias("start"), r.period.alias("period")))
+    found = word_runs.collapse_runs(docs).withColumn("longest", F.array_min(order))
+    length, line = -F.col("longest.shorter"), lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"), F.col("longest.period").alias("period"),
+        F.floor(length * 1000 / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
