@@ -41,6 +41,7 @@ from slipcast.functions.registry import (
     Feature,
     resolve,
 )
+from slipcast.operators.segment_arrays import array_features
 
 AUTOCORRELATION_MIN_VARIANCE = 1e-8
 # Peak supports up to this length take the backward block maximum without a second sort.
@@ -230,7 +231,8 @@ def _finish_ordered(names: set[str]) -> list[Column]:
         if f"fft_{k}_imag" in names:
             out[f"fft_{k}_imag"] = F.when(defined, im)
         if f"fft_{k}_angle" in names:
-            out[f"fft_{k}_angle"] = F.when(defined, F.degrees(F.atan2(im, re)))
+            angle = F.degrees(F.atan2(im, re))
+            out[f"fft_{k}_angle"] = F.when(defined, F.when(angle == -180.0, 180.0).otherwise(angle))
     for side in ("above", "below"):
         name = f"long_strk_{side}_mean"
         if name in names:
@@ -428,16 +430,19 @@ def _branch(f: Feature) -> str:
 
 
 def extract_features(
-    long_df: DataFrame, keys: list[str], names: list[str] | None = None, label: str | None = None
+    long_df: DataFrame, keys: list[str], names: list[str] | None = None, label: str | None = None, arrays: bool | None = None
 ) -> DataFrame:
     """One row per segment: keys, n, [target,] then the requested features (all 87 by default).
 
     ``long_df`` needs the key columns, ``i`` (0..n-1 within each segment) and ``x`` (finite doubles).
     With ``label`` set, ``target`` is that column's value at the segment's last sample (NULL kept),
     computed in the same aggregate as the ordered features. Only the branches that the requested
-    features need are planned.
+    features need are planned. Features of more than two branches are computed from each segment's
+    array in one pass; ``arrays`` forces or forbids that.
     """
     feats = resolve(names)
+    if arrays if arrays is not None else len({_branch(f) for f in feats}) > 2:
+        return array_features(long_df, keys, feats, label=label)
     by_branch: dict[str, list[Feature]] = {}
     if label is not None:
         by_branch["ordered"] = []

@@ -32,24 +32,24 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(["run_id", "sample_no"])
 
 
+def valid_samples(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Finite samples with their segment: run_id, seg, sample_no, x, label. Repeated deliveries are kept."""
+    size = _check_size(size)
+    return samples.where(is_finite(F.col("acoustic_data"))).select(
+        "run_id",
+        F.floor(F.col("sample_no") / F.lit(size)).cast("bigint").alias("seg"),
+        "sample_no",
+        plain_zero(F.col("acoustic_data")).alias("x"),
+        F.col("time_to_failure").alias("label"),
+    )
+
+
 def clean_segmented(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Finite, de-duplicated samples with their segment, clustered by ``(run_id, seg)``.
 
     Columns: run_id, seg, sample_no, x, label. Not yet numbered within the segment.
     """
-    size = _check_size(size)
-    rows = (
-        samples.where(is_finite(F.col("acoustic_data")))
-        .select(
-            "run_id",
-            F.floor(F.col("sample_no") / F.lit(size)).cast("bigint").alias("seg"),
-            "sample_no",
-            plain_zero(F.col("acoustic_data")).alias("x"),
-            F.col("time_to_failure").alias("label"),
-        )
-        .repartition(*KEYS)
-    )
-    return rows.dropDuplicates(["run_id", "seg", "sample_no"])
+    return valid_samples(samples, size).repartition(*KEYS).dropDuplicates(["run_id", "seg", "sample_no"])
 
 
 def segment_long_form(samples: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:

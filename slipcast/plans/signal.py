@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipcast.functions.registry import FEATURE_NAMES
+from slipcast.functions.registry import FEATURE_NAMES, resolve
 from slipcast.operators import approx, probes, quality, segments
 from slipcast.operators.features import extract_features
+from slipcast.operators.segment_arrays import array_features
 from slipcast.sources import csv_files
 from slipcast.sources.tables import read_table
 
@@ -79,10 +80,8 @@ def segment_feature_job(spark: SparkSession, folder: str, size: int = SIZE) -> D
 
 
 def labelled_features(samples: DataFrame, size: int = SIZE) -> DataFrame:
-    """run_id, seg, n, target and all 87 features of labelled samples; the target is found before any shuffle of samples."""
-    features = extract_features(segments.segment_long_form(samples, size), KEYS)
-    targets = segments.last_labels(samples, size)
-    return features.join(targets, KEYS).select(*KEYS, "n", F.col("target").cast("double"), *FEATURE_NAMES)
+    """run_id, seg, n, target and all 87 features of labelled samples, which are shuffled once."""
+    return array_features(segments.valid_samples(samples, size), KEYS, resolve(None), "sample_no", "label")
 
 
 def csv_feature_job(spark: SparkSession, csv_folder: str, size: int = SIZE, output: str | None = None, prefix: str = "train_") -> DataFrame:

@@ -6,7 +6,10 @@ import pytest
 from brute_force import features as brute_features
 
 from slipcast.functions.registry import FEATURE_NAMES, resolve
+from slipcast.operators import segments
 from slipcast.operators.features import extract_features
+from slipcast.plans import signal
+from slipcast.sources.tables import read_table
 
 
 def _long(spark, segments):
@@ -39,9 +42,10 @@ def _segments():
     }
 
 
-def test_every_feature_matches_numpy(spark):
+@pytest.mark.parametrize("arrays", [True, False])
+def test_every_feature_matches_numpy(spark, arrays):
     segs = _segments()
-    got = {r["seg"]: r.asDict() for r in extract_features(_long(spark, segs), ["seg"]).collect()}
+    got = {r["seg"]: r.asDict() for r in extract_features(_long(spark, segs), ["seg"], arrays=arrays).collect()}
     assert set(got) == set(segs)
     problems = []
     for seg, xs in segs.items():
@@ -52,11 +56,23 @@ def test_every_feature_matches_numpy(spark):
                 a = complex(want[name.replace("angle", "real")], want[name.replace("angle", "imag")])
                 if abs(a) < 1e-9 * math.sqrt(len(xs) * want["abs_energy"] + 1):
                     continue
+                want[name] = 180.0 if want[name] == -180.0 else want[name]
             if not _close(got[seg][name], want[name]):
                 problems.append((seg, name, got[seg][name], want[name]))
     assert not problems, problems[:10]
 
 
+def test_both_plans_agree_on_the_tables(spark, data_root):
+    samples = read_table(spark, f"{data_root}/odd", "acoustic_samples")
+    one_pass = {(r.run_id, r.seg): r for r in signal.labelled_features(samples, 10_000).collect()}
+    native = extract_features(segments.segment_long_form(samples, 10_000), segments.KEYS, label="label", arrays=False).collect()
+    assert len(native) == len(one_pass) > 10
+    for r in native:
+        other = one_pass[r.run_id, r.seg]
+        assert (r.n, r.target) == (other.n, other.target)
+        assert not [name for name in FEATURE_NAMES if not name.endswith("_angle") and not _close(r[name], other[name])]
+
+
 def test_documented_vector_values(spark):
     row = extract_features(_long(spark, {0: [1, 3, 2, 5, 5, -1, 0, 1]}), ["seg"]).first()
     assert row["percentile_10"] == pytest.approx(-0.3)
