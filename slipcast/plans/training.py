@@ -3,23 +3,30 @@
 The learner's input is small next to the signal (one row per segment of 150,000 samples), but
 it is costly to compute, so each job writes the feature tables once to its run folder under the
 cluster's shared folder and reads them back: later fits scan Parquet instead of re-running the
-feature plan, and the written tables cut the lineage. Model fits are MLlib jobs; the driver only
-loops over folds and grid settings.
+feature plan, and the written tables cut the lineage. Model fits are MLlib jobs; those of different
+folds and grid settings run side by side.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
+from math import ceil
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.columns import is_finite
-from slipcast.functions.registry import FEATURE_NAMES
-from slipcast.ml import boosting, folds, metrics
+from slipcast.functions.registry import FEATURE_NAMES, resolve
+from slipcast.ml import boosting, folds, importance, metrics
 from slipcast.ml.boosting import BoostParams
+from slipcast.ml.side_by_side import side_by_side
 from slipcast.operators import probes, screening, segments
+from slipcast.operators.segment_arrays import array_features
 from slipcast.plans import signal
 from slipcast.session import fresh_dir
 from slipcast.sources import csv_files
@@ -92,32 +99,39 @@ class FoldModels:
     root: str
 
 
-def train_folds(ws: Workspace, params: BoostParams = BoostParams(), k: int = ENSEMBLE_FOLDS, seed: int = 42) -> FoldModels:
-    """Fits one early-stopped model per fold; writes folds, models and out-of-fold predictions."""
+def train_folds(ws: Workspace, params: BoostParams = BoostParams(), k: int = ENSEMBLE_FOLDS, seed: int = 42, own: DataFrame | None = None) -> FoldModels:
+    """Fits one early-stopped model per fold; writes folds, models and out-of-fold predictions.
+
+    ``own`` (run_id, seg, fold) replaces the k shuffled folds; it must name every training segment once.
+    """
     spark = ws.training.sparkSession
-    folds.kfold_assignment(ws.training.select(*KEYS), KEYS, k, seed).write.parquet(f"{ws.root}/folds")
-    rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), KEYS, "inner").cache()
-    fits: dict[int, boosting.FitResult] = {}
-    parts = []
-    for f in range(k):
-        fit = boosting.fit_with_patience(rows.where(F.col("fold") != f), rows.where(F.col("fold") == f), FEATURE_NAMES, "target", params)
-        fit.model.write().overwrite().save(f"{ws.root}/models/fold={f}")
-        fits[f] = fit
-        held = fit.model.transform(rows.where(F.col("fold") == f))
-        parts.append(held.select(*KEYS, F.col("fold").cast("bigint"), "target", "prediction"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    oof.write.parquet(f"{ws.root}/out_of_fold")
+    assignment = folds.kfold_assignment(ws.training.select(*KEYS), KEYS, k, seed) if own is None else folds.own_folds(ws.training, own)
+    assignment.write.parquet(f"{ws.root}/folds")
+    assignment = spark.read.parquet(f"{ws.root}/folds")
+    rows = ws.training.join(assignment, KEYS, "inner").cache()
+    names = sorted(r.fold for r in assignment.select("fold").distinct().collect())
+
+    def fit(f: int) -> boosting.FitResult:
+        held = rows.where(F.col("fold") == f)
+        result = boosting.fit_with_patience(rows.where(F.col("fold") != f), held, FEATURE_NAMES, "target", params)
+        result.model.write().overwrite().save(f"{ws.root}/models/fold={f}")
+        result.model.transform(held).select(*KEYS, F.col("fold").cast("bigint"), "target", "prediction").write.parquet(f"{ws.root}/out_of_fold/part={f}")
+        return result
+
+    rows.count()
+    fits = side_by_side(spark, {f"fold {f}": partial(fit, f) for f in names})
+    fits = dict(zip(names, fits.values(), strict=True))
     rows.unpersist()
     best = [(f, r.best_round, r.stopped_round) for f, r in fits.items()]
     spark.createDataFrame(best, "fold bigint, best_round bigint, stopped_round bigint").write.parquet(f"{ws.root}/best_rounds")
-    return FoldModels(spark.read.parquet(f"{ws.root}/folds"), fits, spark.read.parquet(f"{ws.root}/out_of_fold"), ws.root)
+    return FoldModels(assignment, fits, spark.read.parquet(f"{ws.root}/out_of_fold").drop("part"), ws.root)
 
 
-def out_of_fold_predictions(spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = BoostParams()) -> DataFrame:
-    """run_id, seg, fold, target, prediction: each training segment scored by the model that never saw it."""
-    return train_folds(prepare(spark, folder, purpose="out_of_fold", size=size), params).out_of_fold
+def out_of_fold_predictions(
+    spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = BoostParams(), own: DataFrame | None = None
+) -> DataFrame:
+    """run_id, seg, fold, target, prediction: each training segment scored by the model that never saw it, with shuffled or the caller's ``own`` folds."""
+    return train_folds(prepare(spark, folder, purpose="out_of_fold", size=size), params, own=own).out_of_fold
 
 
 def learning_curve(spark: SparkSession, folder: str, size: int = signal.SIZE, params: BoostParams = BoostParams()) -> DataFrame:
@@ -132,17 +146,18 @@ def learning_curve(spark: SparkSession, folder: str, size: int = signal.SIZE, pa
 
 
 def kfold_ensemble_job(
-    spark: SparkSession, folder: str, output_csv: str | None = None, size: int = signal.SIZE, params: BoostParams = BoostParams()
+    spark: SparkSession, folder: str, output_csv: str | None = None, size: int = signal.SIZE, params: BoostParams = BoostParams(), own: DataFrame | None = None
 ) -> DataFrame:
     """The main job: features, five early-stopped fold models, held-out error, averaged probe predictions.
 
     Writes under the run folder: training and probe feature tables, folds, fold models, best
     rounds, out-of-fold predictions, fold and pooled MAE/RMSE, and the prediction CSV
     (``output_csv`` or ``<run folder>/submission.csv``). Returns seg_name, time_to_failure in
-    manifest order. ``size`` is the training segment length; probe windows stay 150,000.
+    manifest order. ``size`` is the training segment length; probe windows stay 150,000. ``own`` are the
+    caller's folds, numbered from 0, in place of five shuffled ones.
     """
     ws = prepare(spark, folder, with_probe=True, purpose="kfold_ensemble", size=size)
-    trained = train_folds(ws, params)
+    trained = train_folds(ws, params, own=own)
     metrics.fold_error_metrics(trained.out_of_fold).write.parquet(f"{ws.root}/fold_metrics")
     parts = []
     for f, fit in trained.fits.items():
@@ -188,18 +203,20 @@ def baseline_prediction_file(spark: SparkSession, folder: str, output_csv: str |
 
 
 def _grid_scores(rows: DataFrame, params: BoostParams) -> list[tuple[int, int, float]]:
-    """Mean RMSE over the two folds of ``rows`` (fold column 0/1) for every grid setting."""
-    from pyspark.ml.evaluation import RegressionEvaluator
-
+    """Mean RMSE over the two folds of ``rows`` (fold column 0/1) for every grid setting; all fits run side by side."""
     rmse = RegressionEvaluator(labelCol="target", predictionCol="prediction", metricName="rmse")
-    scores = []
-    for depth, n_trees in GRID:
-        fold_rmse = []
-        for f in range(GRID_FOLDS):
-            model = boosting.fit_fixed(rows.where(F.col("fold") != f), FEATURE_NAMES, "target", params, n_trees, depth)
-            fold_rmse.append(rmse.evaluate(model.transform(rows.where(F.col("fold") == f))))
-        scores.append((depth, n_trees, sum(fold_rmse) / len(fold_rmse)))
-    return scores
+
+    def error(vectors: boosting.Vectors, f: int, depth: int, trees: int) -> float:
+        return rmse.evaluate(vectors.fit(params, trees, depth).transform(rows.where(F.col("fold") == f)))
+
+    with ExitStack() as held:
+        vectors = [held.enter_context(boosting.Vectors(rows.where(F.col("fold") != f), FEATURE_NAMES, "target")) for f in range(GRID_FOLDS)]
+        fits = {
+            f"setting {i} (depth {depth}, {trees} trees) without fold {f}": partial(error, vectors[f], f, depth, trees)
+            for i, (depth, trees) in enumerate(GRID) for f in range(GRID_FOLDS)
+        }
+        errors = list(side_by_side(rows.sparkSession, fits).values())
+    return [(depth, trees, sum(errors[i * GRID_FOLDS : (i + 1) * GRID_FOLDS]) / GRID_FOLDS) for i, (depth, trees) in enumerate(GRID)]
 
 
 def _choose(scores: list[tuple[int, int, float]]) -> int:
@@ -320,14 +337,112 @@ def unseen_run_validation_job(
     ws = prepare(spark, folder, purpose="unseen_runs", size=size)
     folds.kfold_assignment(ws.training.select("run_id").distinct(), ["run_id"], k, seed, "run").write.parquet(f"{ws.root}/folds")
     rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), "run_id")
-    for f in range(k):
+
+    def score(f: int) -> None:
         seen = rows.where(F.col("fold") != f)
         model = boosting.fit_fixed(seen, FEATURE_NAMES, "target", params, params.max_trees)
         constant = seen.agg(F.avg("target")).first()[0]
         held = model.transform(rows.where(F.col("fold") == f))
         errors = [F.abs(F.col("target") - p).alias(name) for name, p in (("error", F.col("prediction")), ("baseline", F.lit(constant)))]
-        held.select("run_id", "fold", *errors).write.mode("append").parquet(f"{ws.root}/errors")
+        held.select("run_id", "fold", *errors).write.parquet(f"{ws.root}/errors/part={f}")
+
+    side_by_side(spark, {f"fold {f}": partial(score, f) for f in range(k)})
     errors = spark.read.parquet(f"{ws.root}/errors")
     figures = [F.count(F.lit(1)).alias("segments"), F.avg("error").alias("mae"), F.avg("baseline").alias("baseline_mae")]
     pooled = errors.agg(*figures).select(F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("bigint").alias("fold"), "*")
     return errors.groupBy("run_id", "fold").agg(*figures).unionByName(pooled)
+
+
+def time_block_validation_job(
+    spark: SparkSession, folder: str, size: int = signal.SIZE, k: int = ENSEMBLE_FOLDS, embargo: int = 1, own: DataFrame | None = None, params: BoostParams = SMALL_MODEL
+) -> DataFrame:
+    """fold, segments, train_segments, baseline_mae, mae: errors on whole stretches of time.
+
+    Each run is cut into k stretches, or ``own`` (run_id, seg, fold) names the fold of every labelled
+    segment. A fold's model does not learn from segments within ``embargo`` of the fold's own. A fold
+    that leaves nothing to learn from has no errors.
+    """
+    ws = prepare(spark, folder, purpose="time_blocks", size=size)
+    assignment = folds.time_blocks(ws.training, k) if own is None else folds.own_folds(ws.training, own)
+    ws.training.join(assignment, KEYS).write.parquet(f"{ws.root}/assigned")
+    assigned = spark.read.parquet(f"{ws.root}/assigned")
+    folds.purged_training(assigned, embargo).write.parquet(f"{ws.root}/purged")
+    purged = spark.read.parquet(f"{ws.root}/purged")
+    sizes = {r.held_out: (r.n, r.mean) for r in purged.groupBy("held_out").agg(F.count(F.lit(1)).alias("n"), F.avg("target").alias("mean")).collect()}
+    names = sorted(r.fold for r in assigned.select("fold").distinct().collect())
+
+    def score(f: int) -> None:
+        held, (n, mean) = assigned.where(F.col("fold") == f), sizes.get(f, (0, None))
+        scored = held.withColumn("prediction", F.lit(None).cast("double"))
+        if n:
+            scored = boosting.fit_fixed(purged.where(F.col("held_out") == f), FEATURE_NAMES, "target", params, params.max_trees).transform(held)
+        errors = [F.avg(F.abs(F.col("target") - p)).alias(name) for name, p in (("baseline_mae", F.lit(mean).cast("double")), ("mae", F.col("prediction")))]
+        figures = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("segments"), F.lit(n).cast("bigint").alias("train_segments"), *errors)
+        figures.write.parquet(f"{ws.root}/errors/part={f}")
+
+    side_by_side(spark, {f"fold {f}": partial(score, f) for f in names})
+    return spark.read.parquet(f"{ws.root}/errors").drop("part")
+
+
+def _small_fold_models(ws: Workspace, params: BoostParams, seed: int) -> tuple[DataFrame, dict[int, PipelineModel]]:
+    """Training rows with their fold, and for each fold a model of the other four."""
+    spark = ws.training.sparkSession
+    folds.kfold_assignment(ws.training.select(*KEYS), KEYS, ENSEMBLE_FOLDS, seed).write.parquet(f"{ws.root}/folds")
+    rows = ws.training.join(spark.read.parquet(f"{ws.root}/folds"), KEYS)
+    fits = {
+        f"fold {f}": partial(boosting.fit_fixed, rows.where(F.col("fold") != f), FEATURE_NAMES, "target", params, params.max_trees)
+        for f in range(ENSEMBLE_FOLDS)
+    }
+    return rows, dict(enumerate(side_by_side(spark, fits).values()))
+
+
+def prediction_interval_job(
+    spark: SparkSession, folder: str, coverage: float = 0.9, params: BoostParams = SMALL_MODEL, size: int = signal.SIZE
+) -> DataFrame:
+    """seg_name, prediction, low, high: listed probe segments with a range that holds the true value in a share ``coverage`` of cases.
+
+    The range is as wide on each side as the error that this share of held-out training segments stays
+    within (the rank is corrected for their number). With too few of them, it is NULL.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("coverage must lie between 0 and 1")
+    ws = prepare(spark, folder, with_probe=True, purpose="prediction_interval", size=size)
+    rows, models = _small_fold_models(ws, params, 42)
+    for f, model in models.items():
+        held = model.transform(rows.where(F.col("fold") == f))
+        held.select(*KEYS, F.abs(F.col("target") - F.col("prediction")).alias("error")).write.parquet(f"{ws.root}/errors/part={f}")
+        model.transform(ws.probe).select("seg_name", "prediction").write.parquet(f"{ws.root}/predictions/part={f}")
+    errors = spark.read.parquet(f"{ws.root}/errors")
+    n = errors.count()
+    rank = ceil((n + 1) * Fraction(str(coverage)))
+    margin = None
+    if rank <= n:
+        margin = folds.global_positions(errors.select("error", *KEYS), ["error", *KEYS], "rank").where(F.col("rank") == rank - 1).first()["error"]
+    width = F.lit(margin).cast("double")
+    means = spark.read.parquet(f"{ws.root}/predictions").groupBy("seg_name").agg(F.avg("prediction").alias("prediction"))
+    listed = probes.read_manifest(spark, folder).join(means, "seg_name").orderBy("ordinal")
+    return listed.select("seg_name", "prediction", (F.col("prediction") - width).alias("low"), (F.col("prediction") + width).alias("high"))
+
+
+def feature_importance_job(spark: SparkSession, folder: str, seed: int = 42, params: BoostParams = SMALL_MODEL, size: int = signal.SIZE) -> DataFrame:
+    """feature, mae, mae_increase: how much worse unseen segments are predicted once a feature's values are shuffled among them."""
+    ws = prepare(spark, folder, purpose="feature_importance", size=size)
+    rows, models = _small_fold_models(ws, params, seed)
+    return importance.permutation_importance(rows, models, FEATURE_NAMES, KEYS, seed, f"{ws.root}/shuffled")
+
+
+def csv_file_scoring_job(spark: SparkSession, path: str, model_path: str) -> DataFrame:
+    """seg_name, n, prediction for a headed one-column signal CSV, or every one in a folder, from a stored model.
+
+    ``n`` counts the finite samples. A file without any, or with a line that is no number, is an error
+    that names the file.
+    """
+    features = array_features(csv_files.read_signal_files(spark, path), ["seg_name"], resolve(None))
+    scored = PipelineModel.load(model_path).transform(features).select("seg_name", "n", "prediction")
+    root = fresh_dir(spark, "file_scores")
+    scored.write.parquet(root)
+    scored = spark.read.parquet(root)
+    empty = sorted(r.seg_name for r in csv_files.list_csv_stems(spark, path).join(scored, "seg_name", "left_anti").collect())
+    if empty:
+        raise ValueError(f"file(s) without samples: {', '.join(f'{name}.csv' for name in empty)}")
+    return scored
