@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.registry import FEATURE_NAMES, resolve
-from slipcast.operators import approx, probes, quality, segments
+from slipcast.operators import approx, peaks, probes, quality, rollup, segments
 from slipcast.operators.features import extract_features
 from slipcast.operators.segment_arrays import array_features
+from slipcast.session import fresh_dir
 from slipcast.sources import csv_files
 from slipcast.sources.tables import read_table
 
@@ -174,6 +175,18 @@ def approx_run_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_run_percentiles(segments.clean_segmented(_samples(spark, folder), SIZE))
 
 
+def amplitude_rollup_job(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """Amplitudes by run, by station and overall, from one stored summary per segment."""
+    root = fresh_dir(spark, "segment_summaries")
+    rollup.segment_summaries(_samples(spark, folder), size).write.parquet(root)
+    return rollup.amplitude_rollup(spark.read.parquet(root), read_table(spark, folder, "runs"))
+
+
+def peak_catalogue(spark: SparkSession, folder: str, min_support: int = 10) -> DataFrame:
+    """Every acoustic peak of a run with the distance over which it tops all neighbours."""
+    return peaks.peak_catalogue(_samples(spark, folder), min_support)
+
+
 def probe_sample_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Probe samples numbered by file order within their segment: seg_name, i, x."""
     return probes.read_probe_positions(spark, folder)

@@ -10,7 +10,9 @@ committed micro-batch:
   batch exactly once, so a replayed batch adds no rows.
 - ``stream_probe_scores`` appends each batch's samples to a sample store (one folder per batch,
   overwritten on replay) and re-scores only the segments the batch touched, from all of their
-  samples so far. Each batch writes its scores to its own folder; the current score of a
+  samples so far. The store is partitioned by a hash of the segment, so a batch reads only the parts
+  that hold its segments. Samples are ordered by file name and row, not by when a file was seen, so
+  files may arrive late. Each batch writes its scores to its own folder; the current score of a
   segment is the one from the latest batch that touched it, so partial scores are revised,
   never duplicated.
 """
@@ -27,6 +29,10 @@ from slipcast.operators.features import extract_features
 from slipcast.session import fresh_dir
 
 
+#: Parts of the sample store.
+BUCKETS = 256
+
+
 def _stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one file (its folder, filtered to it)."""
     schema = spark.read.parquet(path).schema
@@ -82,14 +88,17 @@ def stream_probe_scores(
         "seg_name", F.col("acoustic_data").alias("x"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
 
+    stored = "seg_name string, x double, _file string, _row long"
+
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{work}/samples/batch={batch_id}")
-        touched = session.read.parquet(f"{work}/samples/batch={batch_id}").select("seg_name").distinct().join(listed, "seg_name", "left_semi")
-        store = session.read.parquet(f"{work}/samples").where(F.col("batch") <= batch_id)
-        seen = store.join(touched, "seg_name", "left_semi")
-        order = Window.partitionBy("seg_name").orderBy("batch", "_file", "_row")
-        positioned = seen.select("seg_name", "x", (F.row_number().over(order) - 1).cast("bigint").alias("i"))
+        bucket = F.pmod(F.xxhash64("seg_name"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        batch.select("*", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/samples/batch={batch_id}")
+        arrived = session.read.schema(f"{stored}, bucket int").parquet(f"{work}/samples/batch={batch_id}")
+        touched = arrived.select("seg_name", "bucket").distinct().join(listed, "seg_name", "left_semi")
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        store = session.read.schema(f"{stored}, batch long, bucket int").parquet(f"{work}/samples").where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        positioned = probes.positions_in_file_order(store.join(touched.select("seg_name"), "seg_name", "left_semi"))
         lengths = positioned.groupBy("seg_name").agg(F.count(F.lit(1)).alias("n"))
         start = F.greatest(F.col("n") - F.lit(int(size)), F.lit(0))
         window = positioned.join(lengths, "seg_name").where(F.col("i") >= start).select("seg_name", (F.col("i") - start).alias("i"), "x")

@@ -123,7 +123,8 @@ def test_stream_quarantine_matches_batch_and_resumes(spark, scratch):
     assert sorted((r.run_id, r.sample_no, r.reason) for r in got.collect()) == sorted((r.run_id, r.sample_no, r.reason) for r in want.collect())
 
 
-def test_stream_probe_scores_match_batch_scoring(spark, scratch):
+@pytest.mark.parametrize("times", [(1000, 2000), (2000, 2000), (2000, 1000)])
+def test_stream_probe_scores_match_batch_scoring(spark, scratch, times):
     import numpy as np
     from pyspark.sql import functions as F
 
@@ -146,8 +147,10 @@ def test_stream_probe_scores_match_batch_scoring(spark, scratch):
     os.makedirs(src)
     first = [("a", float(v)) for v in rng.integers(-50, 50, 400)] + [("b", float(v)) for v in rng.integers(-5, 5, 200)]
     second = [("b", float(v)) for v in rng.integers(-90, 90, 250)] + [("c", float(v)) for v in rng.integers(-9, 9, 120)]
-    for name, rows in (("part-000", first), ("part-001", second)):
+    # The stream sees files in the order of their times, which need not be that of their names.
+    for name, rows, seen in (("part-000", first, times[0]), ("part-001", second, times[1])):
         pq.write_table(pa.table({"seg_name": [r[0] for r in rows], "acoustic_data": [r[1] for r in rows]}), f"{src}/{name}.parquet")
+        os.utime(f"{src}/{name}.parquet", (seen, seen))
     manifest = spark.createDataFrame([(0, "b"), (1, "a")], "ordinal bigint, seg_name string")
 
     got = [tuple(r) for r in stream_probe_scores(spark, src, manifest, model_path, size=300, work_dir=f"{scratch}/work").collect()]
@@ -160,3 +163,8 @@ def test_stream_probe_scores_match_batch_scoring(spark, scratch):
     assert all(p == pytest.approx(want[s]) for s, p in got)
     scores = spark.read.parquet(f"{scratch}/work/scores")
     assert scores.where(F.col("seg_name") == "b").select("revision").distinct().count() == 2
+
+    # After a restart, a file with more samples of "b" arrives; only its segments are scored again.
+    pq.write_table(pa.table({"seg_name": ["b"] * 40, "acoustic_data": [1.0] * 40}), f"{src}/part-002.parquet")
+    stream_probe_scores(spark, src, manifest, model_path, size=300, work_dir=f"{scratch}/work")
+    assert [r.seg_name for r in spark.read.parquet(f"{scratch}/work/scores").where("revision = 2").collect()] == ["b"]
