@@ -121,21 +121,27 @@ def kept_lines(text: bytes, keep: bytes | None) -> tuple[bytes, int, int]:
     return b"\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with all columns, its ``text`` without repeated lines, and ``n_lines`` and ``n_dropped``.
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, counts: tuple[str, str] = ("n_lines", "n_dropped")
+) -> DataFrame:
+    """``docs`` with all columns, its ``text`` without repeated lines, and ``counts``: the lines before, and those dropped.
 
     Lines end at a line feed; a null or empty text has one empty line. A null text stays null. Rows
     that repeat a doc_id must have the same text. Input columns named like the two counts are replaced.
     """
-    maps = keep_bitmaps(docs, min_docs, min_chars).withColumnRenamed("doc_id", "__doc")
-    rows = docs.drop("n_lines", "n_dropped").join(maps, F.col("doc_id") == F.col("__doc"), "left").drop("__doc").withColumnRenamed("keep", "__keep")
-    names = [c for c in rows.columns if c != "__keep"]
+    rows = docs.drop(*counts)
+    # Columns travel under numbers, as the input may have any names.
+    names, schema = rows.columns, rows.schema
+    place = names.index("text")
+    maps = keep_bitmaps(docs, min_docs, min_chars).toDF("doc", "keep")
+    numbered = rows.toDF(*map(str, range(len(names))))
+    joined = numbered.join(maps, numbered[str(names.index("doc_id"))] == maps["doc"], "left").drop("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [kept_lines(text, keep.as_py()) for text, keep in zip(texts_of(batch), batch.column("__keep"), strict=True)]
-            texts = [None if null else r[0] for r, null in zip(results, batch.column("text").is_null().to_pylist(), strict=True)]
-            columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([r[1] for r in results], pa.int64()), pa.array([r[2] for r in results], pa.int64())], [*names, "n_lines", "n_dropped"])
+            results = [kept_lines(text, keep.as_py()) for text, keep in zip(texts_of(batch, str(place)), batch.column("keep"), strict=True)]
+            texts = [None if null else r[0] for r, null in zip(results, batch.column(place).is_null().to_pylist(), strict=True)]
+            columns = [pa.array(texts, pa.binary()).cast(pa.string()) if i == place else batch.column(i) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([r[1] for r in results], pa.int64()), pa.array([r[2] for r in results], pa.int64())], [*names, *counts])
 
-    return rows.mapInArrow(run, rows.drop("__keep").schema.add("n_lines", "long").add("n_dropped", "long"))
+    return joined.mapInArrow(run, schema.add(counts[0], "long").add(counts[1], "long"))

@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: A quote opens a value only right after the equals sign; anywhere else it is a character like others.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^>"'])*+)(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""",
     re.S,
 )
-_NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]*)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 #: Elements whose content is not markup; it ends only at their own end tag.
@@ -69,6 +70,14 @@ class Element(NamedTuple):
     marked: bool  # as content, but for pages whose html or body element alone is marked
 
 
+def attributes(tag: str) -> dict[str, str]:
+    """The attributes between a tag's name and its end; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), a or b or c)
+    return found
+
+
 def _parts(names: list[str]) -> set[str]:
     """The words that class names, ids or roles consist of."""
     return {p.lower() for n in names for p in re.split(r"[-_:]+|(?<=[a-z])(?=[A-Z])", n)}
@@ -140,9 +149,8 @@ def text_blocks(html: str) -> list[Block]:
             elif name == "hr":
                 flush()
             continue
-        names, ids = [], []
-        for kind, a, b, c in _NAMES.findall(tag[3]) if tag[3] else []:
-            (ids if kind.lower() == "id" else names).extend((a or b or c).split())
+        given = attributes(tag[3]) if tag[3] else {}
+        names, ids = given.get("class", "").split() + given.get("role", "").split(), given.get("id", "").split()
         parts = _parts(names + ids)
         content = stack[-1].content or name in ("article", "main") or bool(parts & CONTENT_NAMES)
         # "post-comments" or "main-menu" marks no content.
@@ -154,7 +162,8 @@ def text_blocks(html: str) -> list[Block]:
             or name in BOILERPLATE_TAGS
             or _is_boilerplate(name, names, ids, marked)
             or ((name == "header" or "header" in parts) and not content)
-            or bool(tag[3] and _HIDDEN.search(tag[3]))
+            or "hidden" in given
+            or bool(_NOT_SHOWN.search(given.get("style", "")))
         )
         if name in INLINE:
             in_link = in_link or name == "a"

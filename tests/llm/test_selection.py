@@ -43,6 +43,24 @@ def test_main_text_keeps_linked_headings_and_references():
     assert main_text.main_text(f"<body>{menu}</body>") == "One, two, three, and more text."
 
 
+def test_quotes_and_words_in_attributes_lose_no_text():
+    for tag in ('p class="x""', "p title=Bob's", 'p title="The hidden valley"', 'p data-note="display: none"', "p title='a > b' data-x", 'p href=a="b', "p hidden-note=1"):
+        assert main_text.main_text(f"<article><p>One, two.</p><{tag}>Three, four.</p><p>Five.</p></article>") == "One, two. Three, four. Five.", tag
+    for tag in ("p hidden", 'p HIDDEN=""', 'p style="color: red; display : none"', "p class=x style=display:none"):
+        assert main_text.main_text(f"<article><p>One, two.</p><{tag}>Three, four.</p><p>Five.</p></article>") == "One, two. Five.", tag
+
+
+def test_ratios_tell_content_where_no_name_does():
+    # A made-up page whose elements all have telltale-free names: only text and punctuation set the story apart.
+    links = "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(8))
+    story = "".join(f"<p>Sentence {i} of the story is long enough, has a comma, and ends with a stop.</p>" for i in range(6))
+    facts = "".join(f"<span>Fact {i}</span><br>" for i in range(3))
+    page = f"<body><div class=a><ul>{links}</ul></div><div class=b>{story}</div><div class=a><ul>{links}</ul></div><div class=c><div>{facts}</div></div><div class=d><table><tr><td>Tel 123</td></tr></table></div></body>"
+    text = main_text.main_text(page)
+    assert text == " ".join(f"Sentence {i} of the story is long enough, has a comma, and ends with a stop." for i in range(6))
+    assert len(main_text.text_blocks(page)) > 6 + 16
+
+
 def test_main_text_of_odd_pages(spark):
     cases = {None: "", "": "", "plain words": "plain words", "<p>cut <a href='x": "cut", "<script>never closed <p>x</p>": "", "<nav>only menu</nav>": "", "a<!-- b": "a", "<p>x &am": "x &am"}
     pages = spark.createDataFrame([(i, "u", h, "clash") for i, h in enumerate(cases)], "page_id long, url string, html string, text string")
