@@ -3,6 +3,11 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of tables,
 and returns the documents it keeps with their columns; the last returns token ids. ``run`` writes
 each stage's result and reads it back, so a lost executor repeats one stage at most.
+
+Documents need ``doc_id`` and ``text``; other columns, whatever their names, are kept as they are. A null
+text counts as empty and stays null. An empty table passes every stage. Rows that repeat a doc_id are one
+document delivered again: they have the same text, and near-duplicate removal keeps one of them. Rows
+without a doc_id are all kept by the stages that compare documents.
 """
 
 from __future__ import annotations
@@ -22,17 +27,21 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that several of them repeat; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    # Names longer than any column's are free.
+    counts = tuple(name.ljust(1 + max(map(len, docs.columns)), "_") for name in ("lines", "dropped"))
+    cleaned = line_dedup.drop_repeated_lines(docs, counts=counts)
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        changed = F.when(F.col(counts[1]) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
+    """One document, that with the smallest id, of each group of near duplicates. Documents without text are no duplicates of each other."""
     copies = shingle_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # The join has dealt the documents by doc_id, so repeated ones lie together already.
+    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
