@@ -89,9 +89,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 _NODE = pa.schema([
     ("part", pa.int32()), ("shard", pa.int32()), ("node", pa.binary()), ("parent", pa.binary()), ("depth", pa.int64()), ("conv_id", pa.int64()), ("n_convs", pa.int64()), ("n_children", pa.int64()),
-    ("n_leaves", pa.int64()), ("shared", pa.int64()), ("above", pa.int64()), ("ends", pa.list_(pa.int64())),
+    ("n_leaves", pa.int64()), ("shared", pa.int64()), ("above", pa.int64()), ("parent_conv_id", pa.int64()), ("ends", pa.list_(pa.int64())),
 ])
-_NODE_DDL = "part int, shard int, node binary, parent binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, shared long, above long, ends array<long>"
+_NODE_DDL = "part int, shard int, node binary, parent binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, shared long, above long, parent_conv_id long, ends array<long>"
 
 
 def shard_nodes(ids: list[int], paths: list[bytes], words: list[list[int]], shared: list[int], forks: list[bool]) -> Iterator[tuple]:
@@ -111,25 +111,25 @@ def shard_nodes(ids: list[int], paths: list[bytes], words: list[list[int]], shar
     leaves = [0, *accumulate(int(f and len(p) > s * WIDTH) for p, s, f in zip(paths, shared, forks, strict=True))]
     common = [0, *accumulate(total[max(n, 0)] for total, n in zip(said, shared, strict=True))]
 
-    open_nodes = [(b"", None, 0, (1 << len(paths)) - 1)] if paths else []
+    open_nodes = [(b"", None, 0, (1 << len(paths)) - 1, None)] if paths else []
     while open_nodes:
-        node, parent, depth, members = open_nodes.pop()
+        node, parent, depth, members, parent_conv = open_nodes.pop()
         first, n = (members & -members).bit_length() - 1, members.bit_count()
         # The conversations of a node lie side by side; only the first of all may open it.
         opens = shared[first] < depth or shared[first] < 0
         start, stop = first + opens, first + n
         here = members & ending[depth]
-        rest, children = members ^ here, 0
+        rest, children, smallest = members ^ here, 0, min(ids[first:stop])
         while rest:
             low = (rest & -rest).bit_length() - 1
             turn = paths[low][depth * WIDTH : (depth + 1) * WIDTH]
             child = rest & having[depth, turn]
             rest ^= child
             children += shared[low] <= depth
-            open_nodes.append((md5(node + turn).digest(), node, depth + 1, child))
+            open_nodes.append((md5(node + turn).digest(), node, depth + 1, child, smallest))
         yield (
-            node, parent, depth, min(ids[first:stop]), n, children, int(opens) + leaves[stop] - leaves[start],
-            common[stop] - common[start], said[first][max(depth - 1, 0)], ids[first : first + here.bit_count()],
+            node, parent, depth, smallest, n, children, int(opens) + leaves[stop] - leaves[start],
+            common[stop] - common[start], said[first][max(depth - 1, 0)], parent_conv, ids[first : first + here.bit_count()],
         )
 
 
@@ -169,11 +169,15 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie
     found = spark.read.parquet(f"{folder}/nodes")
 
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "shared")]
-    merged = found.groupBy("node").agg(F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"), *sums, F.first("above").alias("above"))
+    first = [F.first(c).alias(c) for c in ("parent", "depth", "above", "parent_conv_id")]
+    merged = found.groupBy("node").agg(F.min("conv_id").alias("conv_id"), *sums, *first)
     merged = merged.withColumn("saved_words", F.col("shared") - (F.col("n_convs") - 1) * F.col("above")).drop("shared", "above")
-    # Only an opening with a child is a parent.
-    parents = merged.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    nodes = merged.join(parents, "parent", "left")
+    # A parent that lies in one shard is known there. Those in several are the openings at the seams of
+    # shards, so few that their written table is small next to the nodes, however many children they have.
+    split = found.groupBy(F.col("node").alias("parent")).agg(F.min("conv_id").alias("smallest"), F.count(F.lit(1)).alias("shards")).where("shards > 1")
+    split.drop("shards").write.parquet(f"{folder}/split")
+    nodes = merged.join(spark.read.parquet(f"{folder}/split"), "parent", "left")
+    nodes = nodes.withColumn("parent_conv_id", F.coalesce("smallest", "parent_conv_id")).drop("smallest")
     return Trie(nodes, found.where(F.size("ends") > 0).select("node", F.struct("part", "shard").alias("shard"), F.col("ends").alias("conv_ids")))
 
 

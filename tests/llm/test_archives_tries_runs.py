@@ -125,7 +125,7 @@ def test_trie_equals_a_plain_one_for_any_shards(spark, seed, shard):
     total = defaultdict(lambda: [10**9, 0, 0, 0, 0, 0, 0])
     for i in range(0, len(rows), shard):
         part = rows[i : i + shard]
-        for node, _, depth, conv, n, children, leaves, common, above, _ in conversation_trie.shard_nodes([r[1] for r in part], [bytes(r[0]) for r in part], [r[2] for r in part], shared[i : i + shard], forks[i : i + shard]):
+        for node, _, depth, conv, n, children, leaves, common, above, _, _ in conversation_trie.shard_nodes([r[1] for r in part], [bytes(r[0]) for r in part], [r[2] for r in part], shared[i : i + shard], forks[i : i + shard]):
             t = total[node]
             total[node] = [min(t[0], conv), depth, t[2] + n, t[3] + children, t[4] + leaves, t[5] + common, above]
     assert {(t[0], t[1]): (t[2], t[3], t[4], t[5] - (t[2] - 1) * t[6]) for t in total.values()} == {k: v[1:5] for k, v in expected.items()}
