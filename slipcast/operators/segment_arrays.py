@@ -124,17 +124,19 @@ def _peaks(x: np.ndarray) -> dict:
 _FAMILIES = {"moments": _moments, "sequence": _sequence, "histogram": _histogram, "welch": _welch, "peaks": _peaks}
 
 
-def array_features(rows: DataFrame, keys: list[str], features: list[Feature], order: str = "i", label: str | None = None) -> DataFrame:
-    """Keys, n, [target,] and the features of every segment of ``rows`` (keys, ``order``, x and the label column).
-
-    Rows that agree in the keys and ``order`` are copies and count once. ``target`` is the label of the last sample.
-    """
-    fields = [rows.schema[k] for k in keys]
-    out = StructType(fields).add("n", "long")
+def output_schema(rows: DataFrame, keys: list[str], features: list[Feature], label: str | None) -> StructType:
+    out = StructType([rows.schema[k] for k in keys]).add("n", "long")
     out = out.add("target", "double") if label else out
     for f in features:
         out = out.add(f.name, f.dtype.replace("bigint", "long"))
+    return out
+
+
+def segment_solver(out: StructType, keys: list[str], features: list[Feature], order: str, label: str | None):
+    """A function from a segment's key and samples to its row of ``out``."""
     families = list(dict.fromkeys(f.family for f in features))
+    names = out.names[:]
+    kinds = [pa.int64() if f.dataType.typeName() == "long" else pa.float64() for f in out.fields[len(keys) :]]
 
     def solve(key: tuple, table: pa.Table) -> pa.Table:
         at, first = np.unique(table.column(order).to_numpy(), return_index=True)
@@ -144,8 +146,16 @@ def array_features(rows: DataFrame, keys: list[str], features: list[Feature], or
             found["target"] = table.column(label)[int(first[-1])].as_py()
         for family in families:
             found |= _FAMILIES[family](x)
-        values = [*(k.as_py() for k in key), *(found[name] for name in out.names[len(keys) :])]
-        kinds = [*(table.schema.field(k).type for k in keys), *({"long": pa.int64()}.get(f.dataType.typeName(), pa.float64()) for f in out.fields[len(keys) :])]
-        return pa.Table.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds, strict=True)], names=out.names)
+        values = [*(k.as_py() for k in key), *(found[name] for name in names[len(keys) :])]
+        return pa.Table.from_arrays([pa.array([v], kind) for v, kind in zip(values, [*(k.type for k in key), *kinds], strict=True)], names=names)
 
-    return rows.select(*keys, order, "x", *([label] if label else [])).groupBy(*keys).applyInArrow(solve, out)
+    return solve
+
+
+def array_features(rows: DataFrame, keys: list[str], features: list[Feature], order: str = "i", label: str | None = None) -> DataFrame:
+    """Keys, n, [target,] and the features of every segment of ``rows`` (keys, ``order``, x and the label column).
+
+    Rows that agree in the keys and ``order`` are copies and count once. ``target`` is the label of the last sample.
+    """
+    out = output_schema(rows, keys, features, label)
+    return rows.select(*keys, order, "x", *([label] if label else [])).groupBy(*keys).applyInArrow(segment_solver(out, keys, features, order, label), out)
