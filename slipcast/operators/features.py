@@ -429,6 +429,13 @@ def _branch(f: Feature) -> str:
     return "ordered" if f.family == "sequence" or f.name in ("count_above_mean", "count_below_mean") else f.family
 
 
+def in_one_pass(features: list[Feature]) -> bool:
+    """Whether one pass over a segment's array beats the expressions: for more than two branches, and for
+    peaks and Welch frames, which need several sorts, or every sample twice."""
+    branches = {_branch(f) for f in features}
+    return len(branches) > 2 or bool(branches & {"peaks", "welch"})
+
+
 def extract_features(
     long_df: DataFrame, keys: list[str], names: list[str] | None = None, label: str | None = None, arrays: bool | None = None
 ) -> DataFrame:
@@ -437,11 +444,11 @@ def extract_features(
     ``long_df`` needs the key columns, ``i`` (0..n-1 within each segment) and ``x`` (finite doubles).
     With ``label`` set, ``target`` is that column's value at the segment's last sample (NULL kept),
     computed in the same aggregate as the ordered features. Only the branches that the requested
-    features need are planned. Features of more than two branches are computed from each segment's
-    array in one pass; ``arrays`` forces or forbids that.
+    features need are planned. Wide requests, and peaks and Welch densities, are computed from each
+    segment's array in one pass; ``arrays`` forces or forbids that.
     """
     feats = resolve(names)
-    if arrays if arrays is not None else len({_branch(f) for f in feats}) > 2:
+    if in_one_pass(feats) if arrays is None else arrays:
         return array_features(long_df, keys, feats, label=label)
     by_branch: dict[str, list[Feature]] = {}
     if label is not None:

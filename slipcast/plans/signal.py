@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slipcast.functions.registry import FEATURE_NAMES, resolve
 from slipcast.operators import approx, peaks, probes, quality, rollup, segments
-from slipcast.operators.features import extract_features
+from slipcast.operators.features import extract_features, in_one_pass
 from slipcast.operators.segment_arrays import array_features
 from slipcast.session import fresh_dir
 from slipcast.sources import csv_files
@@ -34,6 +34,8 @@ def long_form(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
 
 def segment_features(spark: SparkSession, folder: str, names: list[str] | None = None, size: int = SIZE) -> DataFrame:
     """run_id, seg, n and the named features (all 87 when ``names`` is None) per segment."""
+    if in_one_pass(features := resolve(names)):
+        return array_features(segments.valid_samples(_samples(spark, folder), size), KEYS, features, "sample_no")
     return extract_features(long_form(spark, folder, size), KEYS, names)
 
 
