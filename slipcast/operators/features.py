@@ -29,9 +29,7 @@ from pyspark.sql import functions as F
 
 from slipcast.functions.columns import plain_zero, safe_div
 from slipcast.functions.registry import (
-    AUTOCORRELATION_LAGS,
     BANDS,
-    C3_LAGS,
     ENTROPY_BINS,
     FOURIER_BINS,
     PEAK_SUPPORTS,
