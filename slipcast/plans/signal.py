@@ -16,8 +16,9 @@ from slipcast.operators import approx, peaks, probes, quality, rollup, segments
 from slipcast.operators.features import extract_features, in_one_pass
 from slipcast.operators.segment_arrays import array_features
 from slipcast.session import fresh_dir
-from slipcast.sources import csv_files
-from slipcast.sources.tables import read_table
+from slipcast.sources import csv_files, sample_store
+from slipcast.sources.tables import read_table, table_path
+from slipcast.streaming.segments import stream_segment_features
 
 SIZE = segments.DEFAULT_SIZE
 KEYS = segments.KEYS
@@ -87,6 +88,19 @@ def labelled_features(samples: DataFrame, size: int = SIZE) -> DataFrame:
     return array_features(segments.valid_samples(samples, size), KEYS, resolve(None), "sample_no", "label")
 
 
+def streamed_feature_job(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """The feature table from a stream of samples; ``complete`` tells which segments had all their samples."""
+    return stream_segment_features(spark, table_path(folder, "acoustic_samples"), size)
+
+
+def stored_feature_job(spark: SparkSession, folder: str, size: int = SIZE) -> DataFrame:
+    """Stores the clean samples by segment and computes the feature table from the store, without another shuffle."""
+    path = fresh_dir(spark, "sample_store")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    sample_store.write_sample_store(_samples(spark, folder), table, path, size)
+    return sample_store.stored_features(spark, table)
+
+
 def csv_feature_job(spark: SparkSession, csv_folder: str, size: int = SIZE, output: str | None = None, prefix: str = "train_") -> DataFrame:
     """The feature table, with segment names ``seg_id``, of a folder with one headed signal CSV per run.
 

@@ -33,7 +33,7 @@ from slipcast.session import fresh_dir
 BUCKETS = 256
 
 
-def _stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one file (its folder, filtered to it)."""
     schema = spark.read.parquet(path).schema
     jvm = spark.sparkContext._jvm
@@ -51,7 +51,7 @@ def stream_quarantine(spark: SparkSession, samples_path: str, work_dir: str | No
     ``work_dir`` keeps the checkpoint and the sink; reuse it to resume after a restart.
     """
     work = work_dir or fresh_dir(spark, "stream_quarantine")
-    bad = _stream(spark, samples_path, files_per_batch).where(~is_finite(F.col("acoustic_data")))
+    bad = file_stream(spark, samples_path, files_per_batch).where(~is_finite(F.col("acoustic_data")))
     rows = bad.select(
         "run_id",
         "sample_no",
@@ -84,7 +84,7 @@ def stream_probe_scores(
     work = work_dir or fresh_dir(spark, "stream_probe_scoring")
     model = PipelineModel.load(model_path)
     listed = manifest.select("seg_name").cache()
-    arriving = _stream(spark, probe_path, files_per_batch).select(
+    arriving = file_stream(spark, probe_path, files_per_batch).select(
         "seg_name", F.col("acoustic_data").alias("x"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
 
