@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 #: How texts are split before byte pairs are merged: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a leaf, and of the first window on each side of a seam.
-LEAF, WINDOW = 1 << 14, 64
+LEAF, WINDOW = 512, 16
 _EDGE = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 
 
