@@ -83,9 +83,13 @@ def byte_token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat passages of benchmark items, and those items."""
-    hits = decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
-    items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
-    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    leaks = decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    digest = lambda items: F.sha2(F.array_join(items, ",").cast("binary"), 256)
+    items = leaks.items.select("found", F.size("items").cast("long").alias("n_items"), digest("items").alias("items_sha256"))
+    return leaks.documents.join(items, "found", "left").select(
+        "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+        F.coalesce("items_sha256", digest(F.array().cast("array<string>"))).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
 
 
 def page_archive_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,20 @@ def test_benchmark_leaks_equal_brute_force(spark, scratch, data_root):
     assert Counter(r[-1] for r in rows.values())[True] > 8
 
 
+def test_items_that_share_an_instruction_meet_a_document_as_one_set(spark):
+    # Made-up benchmark: every item starts with the same instruction, and some of them leak whole.
+    instruction = prose(77, 25)
+    items = [(i, f"{instruction} question{i} " + " ".join(f"w{i}x{j}" for j in range(12))) for i in range(2000)]
+    docs = [(i, f"start{i} {instruction} end{i}") for i in range(300)] + [(300 + i, f"copy of {items[i][1]}") for i in range(5)]
+    leaks = decontamination.find_leaks(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    found = leaks.documents.cache()
+    lists = {tuple(r.found): r["items"] for r in leaks.items.collect()}
+    everything = sorted(str(i) for i, _ in items)
+    assert len(lists) == 6 and all(x == everything for x in lists.values())
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {i: 25 for i in range(300)} | {300 + i: 38 for i in range(5)}
+    assert found.where("doc_id < 300").select("found").distinct().count() == 1 and max(map(len, lists)) == 2
+
+
 def test_no_benchmark_means_no_hits(spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in decontamination.benchmark_hits(documents(spark, ["a b", None]), empty).collect()] == [0, 0]
