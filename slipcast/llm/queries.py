@@ -14,6 +14,8 @@ from slipcast.session import fresh_dir
 
 #: Shards of the training set.
 SHARDS = 40
+#: Tasks that share the documents with one set of benchmark items.
+SPREAD = 32
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
 
 
@@ -85,8 +87,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat passages of benchmark items, and those items."""
     leaks = decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     digest = lambda items: F.sha2(F.array_join(items, ",").cast("binary"), 256)
-    items = leaks.items.select("found", F.size("items").cast("long").alias("n_items"), digest("items").alias("items_sha256"))
-    return leaks.documents.join(items, "found", "left").select(
+    # Many documents can hold the same items, or none, so each digest goes to several tasks.
+    items = leaks.items.select("found", F.size("items").cast("long").alias("n_items"), digest("items").alias("items_sha256"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    documents = leaks.documents.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(SPREAD)))
+    return documents.join(items, ["found", "part"], "left").select(
         "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
         F.coalesce("items_sha256", digest(F.array().cast("array<string>"))).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
