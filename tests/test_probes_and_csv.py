@@ -97,7 +97,9 @@ def test_signal_csv_line_numbers_at_any_split_size(spark, scratch):
     expected = []
     for run, n in ((7, 3000), (12, 40)):
         frame = pd.DataFrame({"acoustic_data": [float((k * 37) % 101 - 50) for k in range(n)], "time_to_failure": [None if k % 11 == 0 else k / 1000 for k in range(n)]})
-        frame.to_csv(f"{folder}/{run}.csv", index=False)
+        # The long run continues in a second and third file.
+        for i, part in enumerate((frame[:1200], frame[1200:1203], frame[1203:]) if n > 1000 else (frame,)):
+            part.to_csv(f"{folder}/{run}.{i:03}.csv" if n > 1000 else f"{folder}/{run}.csv", index=False)
         expected += [(run, k, frame.acoustic_data[k], None if pd.isna(frame.time_to_failure[k]) else frame.time_to_failure[k]) for k in range(n)]
     for split in ("1k", "64k"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
