@@ -31,6 +31,8 @@ from slipcast.session import fresh_dir
 
 #: Most sets in a tile, which bounds the memory of a tile pair.
 TILE = 2000
+#: Text whose shingles a block holds on average, which bounds the memory of a block.
+BLOCK_BYTES = 1 << 26
 _BLOCK = "block int, docs binary, nodes binary, sizes binary, counts binary, shingles binary"
 _NAMES = ["block", "docs", "nodes", "sizes", "counts", "shingles"]
 
@@ -181,8 +183,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     each; rows without one are left out. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near_duplicates")
-    # One block for each shuffle partition that the deployment plans with, at least.
-    blocks = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    # The blocks grow in number with the corpus, not in size; there are enough for all of the deployment's shuffle partitions.
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 << max(int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, text_bytes // BLOCK_BYTES).bit_length()
     incidences = incidence_blocks(docs.where("doc_id is not null"), k, blocks)
     incidences.groupBy("block").applyInArrow(shared_shingles(blocks), _BLOCK).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")

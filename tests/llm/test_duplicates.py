@@ -135,6 +135,16 @@ def test_benchmark_leaks_equal_brute_force(spark, scratch, data_root):
     assert Counter(r[-1] for r in rows.values())[True] > 8
 
 
+def test_blocks_follow_the_size_of_the_corpus(spark, monkeypatch):
+    docs = documents(spark, [prose(i // 2, 60) + (" end" if i % 2 else "") for i in range(80)])
+    few = sorted(tuple(r) for r in shingle_join.near_duplicates(docs).collect())
+    monkeypatch.setattr(shingle_join, "BLOCK_BYTES", 200)
+    asked, plain = [], shingle_join.incidence_blocks
+    monkeypatch.setattr(shingle_join, "incidence_blocks", lambda docs, k, blocks: asked.append(blocks) or plain(docs, k, blocks))
+    assert sorted(tuple(r) for r in shingle_join.near_duplicates(docs).collect()) == few
+    assert asked[0] >= 64 and {c for *_, c in few} == set(range(0, 80, 2))
+
+
 def test_items_that_share_an_instruction_meet_a_document_as_one_set(spark):
     # Made-up benchmark: every item starts with the same instruction, and some of them leak whole.
     instruction = prose(77, 25)
