@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipcast.functions.columns import invalid_reason, is_finite
+from slipcast.sources.tables import clustered
 
 # Sample numbers per block in the two-level scans; a block is the unit of ordered work.
 BLOCK = 1 << 20
@@ -76,7 +77,7 @@ def late_arrival_report(samples: DataFrame) -> DataFrame:
     measured from the earliest such arrival. The suffix minimum of received_at is built per block
     (ordered window inside the block) and across blocks (one row per block), never over a run.
     """
-    rows = _keyed(samples).select("run_id", "sample_no", "received_at", _block().alias("blk")).repartition("run_id", "blk")
+    rows = clustered(_keyed(samples).select("run_id", "sample_no", "received_at", _block().alias("blk")), samples, "run_id", "blk")
     # Repeated rows are identical; one per sample. Clustering on (run_id, blk) already satisfies it.
     rows = rows.groupBy("run_id", "blk", "sample_no").agg(F.min("received_at").alias("received_at"))
     per_block = rows.groupBy("run_id", "blk").agg(F.min("received_at").alias("blk_min"))

@@ -18,3 +18,10 @@ def samples(spark, monkeypatch):
 def test_segments_are_dealt_to_more_tasks_as_the_table_grows(samples):
     assert segments.clean_segmented(samples, 50).rdd.getNumPartitions() == 30
     assert segments.clean_segmented(samples.where("sample_no < 100"), 50).rdd.getNumPartitions() <= 8
+
+
+def test_late_arrivals_are_found_in_more_tasks_as_the_table_grows(samples, capsys):
+    report = quality.late_arrival_report(samples)
+    report.explain()
+    assert "hashpartitioning(run_id" in (plan := capsys.readouterr().out) and ", 30), REPARTITION_BY_NUM" in plan
+    assert {tuple(r) for r in report.collect()} == {(i, 1000, 0, 0.0) for i in range(3)}
