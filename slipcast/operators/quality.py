@@ -137,15 +137,15 @@ def samples_with_known_runs(runs: DataFrame, samples: DataFrame, on_unknown: str
     return samples.join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
-def _in_cycles(rows: DataFrame) -> DataFrame:
-    """Labelled samples (run_id, blk, sample_no, label and any others) without repeats, with ``cycle``.
+def _in_cycles(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Labelled ``samples`` (run_id, blk, sample_no, label and any others) without repeats, with ``cycle``.
 
     A cycle starts at a run's first labelled sample and wherever the label exceeds the previous
     labelled sample's. Starts are found with a lag inside each block, the block's first row is
     compared with the previous block's last label, and cycle numbers are a running count of
     starts: per block in the small block table, per row inside the block.
     """
-    clean = rows.where(F.col("blk").isNotNull()).repartition("run_id", "blk").dropDuplicates(["run_id", "blk", "sample_no"])
+    clean = clustered(rows.where(F.col("blk").isNotNull()), samples, "run_id", "blk").dropDuplicates(["run_id", "blk", "sample_no"])
     w = Window.partitionBy("run_id", "blk").orderBy("sample_no")
     flagged = clean.select(
         "*",
@@ -186,7 +186,7 @@ def _labelled(samples: DataFrame, known: F.Column, *others: F.Column) -> DataFra
 
 def label_cycle_summary(samples: DataFrame) -> DataFrame:
     """Failure cycles of each run: maximal stretches of labelled clean samples whose label never rises."""
-    cycles = _in_cycles(_labelled(samples, F.col("time_to_failure").isNotNull()))
+    cycles = _in_cycles(_labelled(samples, F.col("time_to_failure").isNotNull()), samples)
     return cycles.groupBy("run_id", "cycle").agg(
         F.min("sample_no").alias("first_sample_no"),
         F.max("sample_no").alias("last_sample_no"),
@@ -206,7 +206,7 @@ def failure_precursor_profile(samples: DataFrame, parts: int = 10) -> DataFrame:
     if parts < 1:
         raise ValueError("parts must be a positive integer")
     label = F.col("time_to_failure")
-    rows = _in_cycles(_labelled(samples, label.isNotNull() & ~F.isnan(label.cast("double")), F.abs(F.col("acoustic_data").cast("double")).alias("x")))
+    rows = _in_cycles(_labelled(samples, label.isNotNull() & ~F.isnan(label.cast("double")), F.abs(F.col("acoustic_data").cast("double")).alias("x")), samples)
     keys = ["run_id", "blk", "cycle"]
     whole = Window.partitionBy("run_id", "cycle")
     earlier = whole.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,3 +25,10 @@ def test_late_arrivals_are_found_in_more_tasks_as_the_table_grows(samples, capsy
     report.explain()
     assert "hashpartitioning(run_id" in (plan := capsys.readouterr().out) and ", 30), REPARTITION_BY_NUM" in plan
     assert {tuple(r) for r in report.collect()} == {(i, 1000, 0, 0.0) for i in range(3)}
+
+
+def test_cycles_are_found_in_more_tasks_as_the_table_grows(samples, capsys):
+    report = quality.label_cycle_summary(samples)
+    report.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {tuple(r) for r in report.collect()} == {(i, 0, 0, 999, 1000, 1000.0, 1.0) for i in range(3)}
