@@ -31,21 +31,28 @@ from slipcast.session import fresh_dir
 
 #: Parts of the sample store.
 BUCKETS = 256
+#: Bytes of files that a batch reads, unless its number of files is given.
+BATCH_BYTES = 1 << 27
 
 
-def file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """A file stream over ``path``: a folder of Parquet files, or one file (its folder, filtered to it)."""
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``path``: a folder of Parquet files, or one file (its folder, filtered to it).
+
+    A batch costs time of its own, for its commit and for the state of every partition, however little it
+    reads. So it takes as many waiting files as fit into ``BATCH_BYTES``, or ``files_per_batch`` of them.
+    """
     schema = spark.read.parquet(path).schema
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def stream_quarantine(spark: SparkSession, samples_path: str, work_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_quarantine(spark: SparkSession, samples_path: str, work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Runs the quarantine stream over everything available, then returns the quarantine table.
 
     ``work_dir`` keeps the checkpoint and the sink; reuse it to resume after a restart.

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slipcast.operators import quality, segments
+from slipcast.streaming import jobs
 from slipcast.streaming.jobs import stream_quarantine
 
 SCHEMA = "run_id bigint, sample_no bigint, acoustic_data double, time_to_failure double, received_at timestamp"
@@ -123,6 +124,15 @@ def test_stream_quarantine_matches_batch_and_resumes(spark, scratch):
     assert sorted((r.run_id, r.sample_no, r.reason) for r in got.collect()) == sorted((r.run_id, r.sample_no, r.reason) for r in want.collect())
 
 
+def test_small_files_share_a_batch(spark, scratch, monkeypatch):
+    spark.createDataFrame(_deliveries(), SCHEMA).repartition(6).write.parquet(f"{scratch}/incoming")
+    want = quality.raw_sample_validation(spark.read.parquet(f"{scratch}/incoming")).count()
+    for limit, batches in ((jobs.BATCH_BYTES, 1), (1, 6)):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", limit)
+        assert stream_quarantine(spark, f"{scratch}/incoming", f"{scratch}/work{batches}").count() == want
+        assert len([name for name in os.listdir(f"{scratch}/work{batches}/checkpoint/commits") if name.isdigit()]) == batches
+
+
 @pytest.mark.parametrize("times", [(1000, 2000), (2000, 2000), (2000, 1000)])
 def test_stream_probe_scores_match_batch_scoring(spark, scratch, times):
     import numpy as np
