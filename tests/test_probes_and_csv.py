@@ -149,3 +149,19 @@ def test_single_csv_export_round_trip(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/out")) == ["submission.csv"]
     with pytest.raises(ValueError, match="s9"):
         export_predictions(preds, _manifest(spark, ["s0", "s9"]), path, value_col="prediction")
+
+
+def test_signal_lines_are_numbered_where_they_are_read(spark, scratch, capsys):
+    os.makedirs(f"{scratch}/signal")
+    for name in ("1.0", "1.1", "2"):
+        with open(f"{scratch}/signal/{name}.csv", "w") as f:
+            f.write("acoustic_data,time_to_failure\n1.0,\n2.0,3.0\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with files that are too large to be sent around
+    try:
+        signal = csv_files.read_signal_csv(spark, f"{scratch}/signal")
+        signal.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r.run_id, r.pos) for r in signal.collect()) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
