@@ -20,6 +20,10 @@ def test_segments_are_dealt_to_more_tasks_as_the_table_grows(samples):
     assert segments.clean_segmented(samples.where("sample_no < 100"), 50).rdd.getNumPartitions() <= 8
 
 
+def test_tasks_keep_their_size_below_the_configured_number_of_partitions(samples):
+    assert segments.clean_segmented(samples.where("sample_no < 200"), 50).rdd.getNumPartitions() == 6
+
+
 def test_late_arrivals_are_found_in_more_tasks_as_the_table_grows(samples, capsys):
     report = quality.late_arrival_report(samples)
     report.explain()
