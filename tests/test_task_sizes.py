@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from slipcast.ml import metrics
 from slipcast.operators import quality, segments
 from slipcast.sources import tables
 
@@ -36,3 +39,11 @@ def test_cycles_are_found_in_more_tasks_as_the_table_grows(samples, capsys):
     report.explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {tuple(r) for r in report.collect()} == {(i, 0, 0, 999, 1000, 1000.0, 1.0) for i in range(3)}
+
+
+def test_best_rounds_are_found_in_more_tasks_as_the_curves_grow(samples, capsys):
+    curves = samples.selectExpr("run_id as fold", "sample_no + 1 as round", "abs(sample_no - 300D) as valid_mae")
+    best = metrics.early_stopping_best_round(curves, 100, samples)
+    best.explain()
+    assert re.search(r"hashpartitioning\(fold\S+, 30\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert {tuple(r) for r in best.collect()} == {(i, 301, 0.0, 401) for i in range(3)}
