@@ -214,7 +214,9 @@ def failure_precursor_profile(samples: DataFrame, parts: int = 10) -> DataFrame:
         *keys, F.sum("n").over(whole).alias("m"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("sample_no")) - 1
-    placed = rows.withColumn("rank", rank).join(pieces, keys).withColumn("part", F.expr(f"{int(parts)}L * (before + rank) div m"))
+    # The join would deal the samples to the configured number of tasks.
+    ranked = clustered(rows.withColumn("rank", rank), samples, *keys)
+    placed = ranked.join(pieces, keys).withColumn("part", F.expr(f"{int(parts)}L * (before + rank) div m"))
     each = placed.groupBy("part", "run_id", "cycle").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), F.sum(F.col("x") * F.col("x")).alias("squares"), F.max("x").alias("peak")
     )

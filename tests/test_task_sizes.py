@@ -41,6 +41,13 @@ def test_cycles_are_found_in_more_tasks_as_the_table_grows(samples, capsys):
     assert {tuple(r) for r in report.collect()} == {(i, 0, 0, 999, 1000, 1000.0, 1.0) for i in range(3)}
 
 
+def test_samples_meet_their_cycles_in_more_tasks_as_the_table_grows(samples, capsys):
+    profile = quality.failure_precursor_profile(samples, 2)
+    profile.explain()
+    assert re.search(r"hashpartitioning\(run_id\S+, blk\S+, cycle\S+, 30\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert {(r.part, r.cycles, r.samples, r.max_abs) for r in profile.collect()} == {(0, 3, 1500, 16.0), (1, 3, 1500, 16.0)}
+
+
 def test_best_rounds_are_found_in_more_tasks_as_the_curves_grow(samples, capsys):
     curves = samples.selectExpr("run_id as fold", "sample_no + 1 as round", "abs(sample_no - 300D) as valid_mae")
     best = metrics.early_stopping_best_round(curves, 100, samples)
