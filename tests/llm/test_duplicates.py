@@ -121,6 +121,19 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 90 for i in [90, *range(100, 161)]} | {i: 7 for i in [7, *range(300, 340)]}
 
 
+def test_near_duplicates_do_not_depend_on_the_order_in_which_sets_arrive(spark, monkeypatch):
+    plain = shingle_join.tile_links
+
+    def in_any_order(percent):
+        links = plain(percent)
+        return lambda table: links(table.take(np.random.default_rng().permutation(table.num_rows)))
+
+    monkeypatch.setattr(shingle_join, "tile_links", in_any_order)
+    family = prose(5, 80)
+    docs = documents(spark, [f"{family} ending{i}" for i in range(60)])
+    assert {r.component_id for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == {0}
+
+
 def test_benchmark_leaks_equal_brute_force(spark, scratch, data_root):
     stated = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
     items = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").collect()]
