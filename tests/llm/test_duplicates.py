@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 
 from slipcast.llm import components, decontamination, line_dedup, queries, shingle_join
 from tests.llm.made_up import documents, odd_texts, prose
@@ -134,6 +135,14 @@ def test_near_duplicates_do_not_depend_on_the_order_in_which_sets_arrive(spark,
     assert {r.component_id for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == {0}
 
 
+def test_links_of_a_tile_are_the_same_in_any_order():
+    shared = np.arange(100, dtype=np.uint64)
+    sets = [np.append(shared, np.uint64(1000 + i % 7)) for i in range(40)]
+    tile = pa.table({"node": [i * 17 % 41 for i in range(40)], "size": [101] * 40, "side": [i % 2 for i in range(40)], "shingles": [s.tobytes() for s in sets]})
+    first = shingle_join.tile_links(85)(tile)
+    assert first.num_rows and all(shingle_join.tile_links(85)(tile.take(np.random.default_rng(i).permutation(40))) == first for i in range(5))
+
+
 def test_benchmark_leaks_equal_brute_force(spark, scratch, data_root):
     stated = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
     items = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").collect()]
